@@ -29,9 +29,13 @@ def tokenize(lines: DataFrame, mode: str = "space") -> DataFrame:
     )
 
 
-def word_count_by_dataset(lines: DataFrame, mode: str = "space") -> DataFrame:
-    """``(dataset, word, n)``: occurrences of each token per dataset under ``mode``."""
-    words = distinct_lines(lines).select("dataset", F.explode(tokens(F.col("line"), mode)).alias("word"))
+def word_count_by_dataset(lines: DataFrame, mode: str = "space", dedupe: bool = True) -> DataFrame:
+    """``(dataset, word, n)``: occurrences of each token per dataset under ``mode``.
+
+    ``dedupe=False`` skips removing copies, for input already known to hold each line once.
+    """
+    source = distinct_lines(lines) if dedupe else lines
+    words = source.select("dataset", F.explode(tokens(F.col("line"), mode)).alias("word"))
     return words.groupBy("dataset", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
