@@ -81,20 +81,18 @@ def direct_edges(lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def _position_blocks(lists: DataFrame, by: Sequence[str], block_size: int) -> DataFrame:
     """Cut each list into block pairs ``(_left, _right)`` that together cover all its position pairs.
 
-    A list of at most ``block_size`` ids is one block pair with ``_right`` null: its pairs are the
-    pairs within ``_left``. A longer list is cut into blocks of ``block_size`` positions, giving one
-    row per block pair ``bi <= bj``: within one block when ``bi = bj``, else every position of block
-    ``bi`` with every position of block ``bj``. Those rows are spread round-robin over tasks, which
+    A list is cut into blocks of ``block_size`` positions, giving one row per block pair
+    ``bi <= bj``: the pairs within one block when ``bi = bj`` (``_right`` null), else every position
+    of block ``bi`` with every position of block ``bj``. A list of at most ``block_size`` ids is one
+    such row. Pair work is quadratic in a list's length and does not follow the input's file
+    layout, so the block rows are spread round-robin over tasks before any pair is generated; this
     is deterministic on retry because Spark sorts rows before a round-robin exchange.
     """
     size = F.size("friends")
-    usable = lists.select(*_cols(by), "friends").where(size >= 2)
-    short = usable.where(size <= block_size).select(
-        *_cols(by), F.col("friends").alias("_left"), F.lit(None).cast("array<bigint>").alias("_right")
-    )
     blocks = F.floor((size + (block_size - 1)) / block_size).cast("int")
-    long = (
-        usable.where(size > block_size)
+    return (
+        lists.select(*_cols(by), "friends")
+        .where(size >= 2)
         .select(*_cols(by), "friends", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_bi"))
         .select(*_cols(by), "friends", "_bi", F.explode(F.sequence("_bi", blocks - 1)).alias("_bj"))
         .select(
@@ -107,7 +105,6 @@ def _position_blocks(lists: DataFrame, by: Sequence[str], block_size: int) -> Da
         )
         .repartition(shuffle_partitions(lists.sparkSession))
     )
-    return short.unionByName(long)
 
 
 def friend_pairs(
@@ -391,7 +388,8 @@ def graph_pair_totals(
     """One row of size measures of the recommendation work.
 
     ``generated_pairs`` and ``direct_edges`` follow from the list lengths; ``distinct_pairs`` and
-    ``candidate_pairs`` count the scored pairs; the last two count the recommendation rows.
+    ``candidate_pairs`` count the scored pairs; the last two count the users with candidates and
+    those whose list of ``k`` would hold fewer than ten ids, without ranking anything.
     """
     d = F.size("friends").cast("bigint")
     metrics = [
@@ -416,12 +414,13 @@ def graph_pair_totals(
             candidate_pairs=F.count(F.when(~F.col("direct"), 1)),
         )
     )
+    # A user's list holds min(k, candidate entries) ids, so counting entries per user is enough.
     candidates = scored.where(~F.col("direct")).select("user_a", "user_b", "mutual_friends")
-    recs = recommendation_lists(top_k_candidates(mirror_candidates(candidates), k))
-    served = recs.agg(
+    per_user = mirror_candidates(candidates).groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    served = per_user.agg(
         *row(
             users_with_recommendations=F.count(F.lit(1)),
-            users_with_fewer_than_ten=F.count(F.when(F.size("recommendations") < 10, 1)),
+            users_with_fewer_than_ten=F.count(F.when(F.least(F.col("_n"), F.lit(k)) < 10, 1)),
         )
     )
     combined = sizes.unionByName(pairs).unionByName(served)
