@@ -450,3 +450,12 @@ def approx_candidate_pair_count(
         F.greatest(F.col("_all") - F.col("_direct"), F.lit(0)).cast("double").alias("candidate_pairs_est"),
         F.col("generated_pairs").cast("bigint"),
     )
+
+
+def candidate_score_histogram(lists: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """How many candidate pairs have each mutual-friend count: ``(mutual_friends, pairs)``."""
+    return (
+        candidate_pairs(lists, (), block_size)
+        .groupBy("mutual_friends")
+        .agg(F.count(F.lit(1)).alias("pairs"))
+    )

@@ -158,3 +158,22 @@ def headline_speedups(run_log: DataFrame) -> DataFrame:
         F.min("_ratio").alias("min_ratio"),
         F.max("_ratio").alias("max_ratio"),
     )
+
+
+def run_time_by_input_size(run_log: DataFrame, token_totals: DataFrame) -> DataFrame:
+    """Mean time per dataset and engine next to the dataset's size, and time per thousand tokens.
+
+    ``token_totals`` is ``(dataset, lines, tokens)``, for example one mode of the corpus totals.
+    Datasets of the log without a size keep null sizes.
+    """
+    means = mean_run_time(run_log)
+    sized = means.join(token_totals.select("dataset", "lines", "tokens"), "dataset", "left")
+    return sized.select(
+        "dataset",
+        "engine",
+        "runs",
+        "lines",
+        "tokens",
+        "mean_ms",
+        F.try_divide(F.col("mean_ms") * 1000, F.col("tokens")).alias("ms_per_1k_tokens"),
+    )

@@ -107,3 +107,8 @@ def write_adjacency_lines(spark: SparkSession, root: str) -> DataFrame:
     """Write the symmetric graph as adjacency text to a fresh folder; returns ``(position, line)``."""
     lists = graph.symmetric_friend_lists(_lists(spark, root))
     return sinks.write_adjacency_lines(lists, scratch_path(spark, "adjacency"))
+
+
+def candidate_score_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Number of candidate pairs per mutual-friend count, to see how scores are spread."""
+    return graph.candidate_score_histogram(_lists(spark, root))

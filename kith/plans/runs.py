@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kith.operators import runs
+from kith.operators import runs, text
 from kith.sources.tables import read_table
 
 
@@ -42,3 +42,9 @@ def approx_median_run_time(spark: SparkSession, root: str) -> DataFrame:
 
 def headline_speedups(spark: SparkSession, root: str) -> DataFrame:
     return runs.headline_speedups(_log(spark, root))
+
+
+def run_time_by_input_size(spark: SparkSession, root: str) -> DataFrame:
+    """Mean run time per dataset and engine beside the dataset's lines and single-space tokens."""
+    totals = text.corpus_token_totals(read_table(spark, root, "book_lines")).where("mode = 'space'")
+    return runs.run_time_by_input_size(_log(spark, root), totals)
