@@ -89,14 +89,11 @@ def stream_table(
 ) -> DataFrame:
     """Read table ``name`` from ``root`` as a file stream with its declared schema.
 
-    The file source watches a folder, so a table stored as a single file is matched through a
-    one-file glob; a table stored as a folder of files is streamed file by file.
+    The file source needs a folder or a glob, so the table is named through a glob that matches
+    only its own path: a table stored as one file streams that file, and a table stored as a
+    folder streams the folder's files.
     """
-    path = table_path(root, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    head, tail = os.path.split(path)
-    return reader.parquet(os.path.join(head, f"[{tail[0]}]{tail[1:]}"))
+    return reader.parquet(os.path.join(root, f"[{name[0]}]{name[1:]}.parquet"))

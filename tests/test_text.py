@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from kith.functions.tokens import tokens
 from kith.operators import text
 from kith.sources import corpus
 
@@ -122,3 +129,25 @@ def test_book_file_checks(spark):
     row = corpus.book_file_checks(file_rows(spark, [("k.txt", data)])).first()
     assert (row.bytes, row.has_bom, row.crlf_ends, row.cr_ends, row.lf_ends) == (len(data), True, 2, 1, 1)
     assert (row.lines, row.latin1_lines, row.final_line_end) == (4, 1, True)
+
+
+# Characters around every separator the four modes treat differently.
+ALPHABET = "ab é\t\r\n\x0b\x0c\x1c\x1f\x85\xa0   ​    　�"
+
+PYTHON_MODES = {
+    "space": lambda s: re.split(r"\r\n|[ \r\n]", s),
+    "space_lf": lambda s: re.split(r"[ \n]", s),
+    "ascii_ws": lambda s: re.findall(r"[^ \t\n\r\f]+", s),
+    "unicode_ws": str.split,
+}
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(st.text(alphabet=ALPHABET, max_size=24), min_size=1, max_size=12))
+def test_tokenizers_match_python(spark, lines):
+    df = sample(spark, lines)
+    columns = [tokens(F.col("line"), m).alias(m) for m in PYTHON_MODES]
+    rows = df.select("line_no", *columns).orderBy("line_no").collect()
+    for line, row in zip(lines, rows):
+        for mode, split in PYTHON_MODES.items():
+            assert list(row[mode]) == split(line), (mode, line)
