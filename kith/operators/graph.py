@@ -335,12 +335,13 @@ def graph_ids(lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return owners.unionByName(listed).groupBy(*by, "user_id").agg(F.max("has_row").alias("has_row"))
 
 
-def users_without_recommendations(
-    lists: DataFrame, k: int = DEFAULT_K, block_size: int = DEFAULT_BLOCK_SIZE
-) -> DataFrame:
-    """Ids of the graph that get no recommendation row, with ``has_row``."""
-    recs = recommend_friends(lists, k, block_size=block_size)
-    return graph_ids(lists).join(recs, "user_id", "left_anti").select("user_id", "has_row")
+def users_without_recommendations(lists: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Ids of the graph that get no recommendation row, with ``has_row``.
+
+    A user gets a row exactly when it has a candidate, so no ranking is needed.
+    """
+    served = mirror_candidates(candidate_pairs(lists, (), block_size)).select("user_id")
+    return graph_ids(lists).join(served, "user_id", "left_anti").select("user_id", "has_row")
 
 
 def symmetric_friend_lists(lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:

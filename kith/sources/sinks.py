@@ -17,6 +17,8 @@ from kith.session import checkpoint_root
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
+OFFSETS_BROADCAST_LIMIT = 1_000_000
+
 
 def number_rows(
     df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (), name: str = "position"
@@ -40,8 +42,12 @@ def number_rows(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
     )
     before = Window.partitionBy(*partition_by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_task.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    joined = ranged.join(offsets.drop("_n"), ["_part", *partition_by])
+    offsets = per_task.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    # One row per task and group: at most the task count plus the group count. Within the limit
+    # the offsets are broadcast, so the numbered rows keep their range order and are not shuffled.
+    if offsets.count() <= OFFSETS_BROADCAST_LIMIT:
+        offsets = F.broadcast(offsets)
+    joined = ranged.join(offsets, ["_part", *partition_by])
     numbered = joined.withColumn(name, F.col("_offset") + (F.col("_row") - F.col("_first")) + 1)
     return numbered.drop("_part", "_row", "_first", "_offset")
 

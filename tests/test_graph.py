@@ -225,3 +225,21 @@ def test_matches_brute_force(spark, rows, k, dedupe):
     # The result for k is a prefix of the result for k + 1.
     longer = recs_of(graph.recommend_friends(lists, k=k + 1))
     assert all(longer[u][: len(v)] == v for u, v in got.items())
+
+
+def test_hub_pair_work_is_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from kith.operators.graph import _position_blocks
+
+    # One hub lists 2000 ids and a third of all rows are copies of one small list.
+    rows = [(0, list(range(1, 2001)))] + [(u, [u + 1, u + 2, u + 3]) for u in range(1, 400)] + [(7, [1, 2, 3])] * 200
+    lists = lists_df(spark, rows)
+    blocks = _position_blocks(lists, (), 100)
+    left, right = F.size("_left"), F.size("_right")
+    work = F.when(F.col("_right").isNull(), left * (left - 1) / 2).otherwise(left * right)
+    per_task = [r.w for r in blocks.groupBy(F.spark_partition_id()).agg(F.sum(work).alias("w")).collect()]
+    total = sum(len(f) * (len(f) - 1) // 2 for _, f in rows)
+    assert sum(per_task) == total
+    assert len(per_task) >= 8
+    assert max(per_task) <= 2 * total / len(per_task)
