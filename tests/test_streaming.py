@@ -105,3 +105,23 @@ def test_request_answers_over_batches(spark, scratch_dir):
     arrive(spark, requests.unionByName(requests.limit(5)), src, 3)
     run(streaming.start_request_answers(stream(spark, LOOKUP_REQUESTS, src), recs, out, ck))
     assert same(streaming.read_request_answers(spark, out), graph.recommendations_for_requests(lists, requests))
+
+
+def test_corpus_ingest_ignores_an_older_download_arriving_later(spark, scratch_dir):
+    import datetime as dt
+
+    from kith.sources.tables import BOOK_FILES
+
+    src, out, ck = (os.path.join(scratch_dir, p) for p in ("src", "out", "ck"))
+    os.makedirs(src)
+    t = dt.datetime(2024, 10, 1)
+
+    def download(name, hours, content):
+        return spark.createDataFrame([(f"https://h/b/{name}", t + dt.timedelta(hours=hours), content)], BOOK_FILES)
+
+    download("a.txt", 5, b"newer\n").unionByName(download("b.txt", 1, b"bee")).coalesce(1).write.mode("append").parquet(src)
+    run(streaming.start_corpus_ingest(stream(spark, BOOK_FILES, src), out, ck))
+    download("a.txt", 2, b"older\nlines\n").coalesce(1).write.mode("append").parquet(src)
+    download("b.txt", 3, b"").coalesce(1).write.mode("append").parquet(src)
+    run(streaming.start_corpus_ingest(stream(spark, BOOK_FILES, src), out, ck))
+    assert sorted(tuple(r) for r in streaming.read_corpus(spark, out).collect()) == [("a.txt", 1, "newer")]

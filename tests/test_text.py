@@ -151,3 +151,30 @@ def test_tokenizers_match_python(spark, lines):
     for line, row in zip(lines, rows):
         for mode, split in PYTHON_MODES.items():
             assert list(row[mode]) == split(line), (mode, line)
+
+
+def test_read_text_files_from_disk(spark, scratch_dir):
+    import os
+
+    from kith.operators import text as text_ops
+
+    books = os.path.join(scratch_dir, "books")
+    os.makedirs(books)
+    with open(os.path.join(books, "one.txt"), "wb") as f:
+        f.write("the cat  The\r\n\r\ncat\tdog cat,\r\nthe\xa0end \r\n".encode())
+    with open(os.path.join(books, "two.txt"), "wb") as f:
+        f.write(b"\xef\xbb\xbfa b\r\n\r\nc\rd\ncaf\xe9\ncaf\xc3\xa8\n")
+    with open(os.path.join(books, "empty.txt"), "wb") as f:
+        f.write(b"")
+    lines = corpus.read_text_lines(spark, books)
+    got = {}
+    for r in lines.orderBy("line_no").collect():
+        got.setdefault(os.path.basename(r.url), []).append(r.line)
+    assert got == {
+        "one.txt": ["the cat  The", "", "cat\tdog cat,", "the\xa0end "],
+        "two.txt": ["a b", "", "c", "d", "caf\xe9", "caf\xe8"],
+    }
+    book = corpus.read_corpus(spark, books).where("dataset = 'one.txt'")
+    assert counts(text_ops.word_count(book, "space")) == {
+        "": 3, "The": 1, "cat": 1, "cat\tdog": 1, "cat,": 1, "the": 1, "the\xa0end": 1
+    }
