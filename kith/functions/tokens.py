@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kith.functions.ids import UNICODE_WHITESPACE
+from kith.functions.ids import ASCII_WHITESPACE, narrow_whitespace
 
 MODES = ("space", "space_lf", "ascii_ws", "unicode_ws")
 
@@ -24,9 +24,10 @@ MODES = ("space", "space_lf", "ascii_ws", "unicode_ws")
 SPACE_SEPARATOR = r"\r\n|[ \r\n]"
 SPACE_LF_SEPARATOR = r"[ \n]"
 
-# Token patterns of the two extracting modes, as Java regular expressions.
+# Token patterns of the two extracting modes, as Java regular expressions. The Unicode mode first
+# maps wide white space to spaces, so its pattern only needs the ASCII white space.
 ASCII_WS_TOKEN = r"[^ \t\n\r\f]+"
-UNICODE_WS_TOKEN = rf"[^{UNICODE_WHITESPACE}]+"
+UNICODE_WS_TOKEN = rf"[^{ASCII_WHITESPACE}]+"
 
 
 def tokens(text: Column, mode: str = "space") -> Column:
@@ -38,5 +39,5 @@ def tokens(text: Column, mode: str = "space") -> Column:
     if mode == "ascii_ws":
         return F.regexp_extract_all(text, F.lit(ASCII_WS_TOKEN), 0)
     if mode == "unicode_ws":
-        return F.regexp_extract_all(text, F.lit(UNICODE_WS_TOKEN), 0)
+        return F.regexp_extract_all(narrow_whitespace(text), F.lit(UNICODE_WS_TOKEN), 0)
     raise ValueError(f"unknown tokenizer mode {mode!r}; expected one of {MODES}")

@@ -251,9 +251,12 @@ def run_file_word_count(files: DataFrame, output: str, mode: str = "space") -> D
     """Word counts of the latest download of each book, written as a table partitioned by dataset.
 
     The whole table is replaced, so a dataset whose latest download is empty loses its counts.
+    The scanned corpus holds each ``(dataset, line_no)`` once by construction, so the lines are
+    counted without a shuffle to remove copies.
     """
     lines = corpus.scan_corpus(files)
-    return write_counts_table(text.word_count_by_dataset(lines, mode), output, replace_all=True)
+    counts = text.word_count_by_dataset(lines, mode, dedupe=False)
+    return write_counts_table(counts, output, replace_all=True)
 
 
 def file_word_count_job(spark: SparkSession, root: str) -> DataFrame:

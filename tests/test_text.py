@@ -54,9 +54,9 @@ def test_tokenize_positions(spark):
 
 
 def test_unicode_white_space_set(spark):
-    line = "a b​c�d\x0be\x1cf\u0085g"
+    line = "a\u3000b\u200bc\ufffdd\x0be\x1cf\u0085g"
     tokens = [r.token for r in text.tokenize(sample(spark, [line]), "unicode_ws").orderBy("position").collect()]
-    assert tokens == ["a", "b​c�d", "e", "f", "g"]
+    assert tokens == ["a", "b\u200bc\ufffdd", "e", "f", "g"]
     tokens = [r.token for r in text.tokenize(sample(spark, [line]), "ascii_ws").orderBy("position").collect()]
     assert tokens == [line]
 
@@ -132,7 +132,7 @@ def test_book_file_checks(spark):
 
 
 # Characters around every separator the four modes treat differently.
-ALPHABET = "ab é\t\r\n\x0b\x0c\x1c\x1f\x85\xa0   ​    　�"
+ALPHABET = "ab \u00e9\t\r\n\x0b\x0c\x1c\x1f\x85\xa0\u1680\u2000\u200a\u200b\u2028\u202f\u205f\u3000\ufffd"
 
 PYTHON_MODES = {
     "space": lambda s: re.split(r"\r\n|[ \r\n]", s),
