@@ -39,6 +39,9 @@ DEFAULT_K = 10
 # Lists longer than this many positions are cut into blocks before their pairs are generated.
 DEFAULT_BLOCK_SIZE = 256
 
+# At most this many blocks per list; longer lists get longer blocks.
+MAX_BLOCKS = 512
+
 # Above this many wanted users, recommend_for_users ranks the whole graph and then filters,
 # instead of broadcasting the wanted ids into the pair generation.
 BROADCAST_USERS_LIMIT = 1_000_000
@@ -84,12 +87,15 @@ def _position_blocks(lists: DataFrame, by: Sequence[str], block_size: int) -> Da
     A list is cut into blocks of ``block_size`` positions, giving one row per block pair
     ``bi <= bj``: the pairs within one block when ``bi = bj`` (``_right`` null), else every position
     of block ``bi`` with every position of block ``bj``. A list of at most ``block_size`` ids is one
-    such row. Pair work is quadratic in a list's length and does not follow the input's file
-    layout, so the block rows are spread round-robin over tasks before any pair is generated; this
-    is deterministic on retry because Spark sorts rows before a round-robin exchange.
+    such row. A list longer than ``MAX_BLOCKS`` blocks gets ``MAX_BLOCKS`` longer blocks, which
+    bounds the block rows one list makes. Pair work is quadratic in a list's length and does not
+    follow the input's file layout, so the block rows are spread round-robin over tasks before any
+    pair is generated; this is deterministic on retry because Spark sorts rows before a
+    round-robin exchange.
     """
     size = F.size("friends")
-    blocks = F.floor((size + (block_size - 1)) / block_size).cast("int")
+    blocks = F.least(F.ceil(size / block_size), F.lit(MAX_BLOCKS)).cast("int")
+    length = F.ceil(size / blocks).cast("int")
     return (
         lists.select(*_cols(by), "friends")
         .where(size >= 2)
@@ -97,10 +103,9 @@ def _position_blocks(lists: DataFrame, by: Sequence[str], block_size: int) -> Da
         .select(*_cols(by), "friends", "_bi", F.explode(F.sequence("_bi", blocks - 1)).alias("_bj"))
         .select(
             *_cols(by),
-            F.slice("friends", F.col("_bi") * block_size + 1, block_size).alias("_left"),
+            F.slice("friends", F.col("_bi") * length + 1, length).alias("_left"),
             F.when(
-                F.col("_bi") != F.col("_bj"),
-                F.slice("friends", F.col("_bj") * block_size + 1, block_size),
+                F.col("_bi") != F.col("_bj"), F.slice("friends", F.col("_bj") * length + 1, length)
             ).alias("_right"),
         )
         .repartition(shuffle_partitions(lists.sparkSession))

@@ -243,3 +243,11 @@ def test_hub_pair_work_is_spread_over_tasks(spark):
     assert sum(per_task) == total
     assert len(per_task) >= 8
     assert max(per_task) <= 2 * total / len(per_task)
+
+
+def test_block_cap_keeps_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_BLOCKS", 3)
+    rows = [(0, list(range(1, 41)) + [5, 5]), (1, [2, 3, 4, 5, 6, 7, 8])]
+    lists = lists_df(spark, rows)
+    assert graph.friend_pairs(lists, block_size=4).count() == 42 * 41 // 2 + 21
+    assert recs_of(graph.recommend_friends(lists, block_size=4)) == brute_force(rows)
