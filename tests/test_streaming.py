@@ -45,7 +45,7 @@ def test_word_counts_resume_and_count_copies_once(spark, scratch_dir):
     src, out, ck = (os.path.join(scratch_dir, p) for p in ("src", "out", "ck"))
     first, second = lines.randomSplit([0.5, 0.5], seed=7)
     arrive(spark, first.unionByName(second.limit(50)), src, 2)
-    run(streaming.start_word_counts(stream(spark, BOOK_LINES, src), out, ck))
+    run(streaming.start_word_counts(stream(spark, BOOK_LINES, src), out, ck, compact_every=2))
     # The stream stops; more lines arrive, some of them copies of lines already counted.
     arrive(spark, second.unionByName(first.limit(50)), src + "_more", 2)
     for f in os.listdir(src + "_more"):
@@ -60,7 +60,7 @@ def test_mean_run_time_and_ingest_over_batches(spark, scratch_dir):
     src = os.path.join(scratch_dir, "src")
     arrive(spark, log.unionByName(log.limit(10)), src, 4)
     out, ck = os.path.join(scratch_dir, "mean"), os.path.join(scratch_dir, "ck1")
-    run(streaming.start_mean_run_time(stream(spark, RUN_LOG, src), out, ck))
+    run(streaming.start_mean_run_time(stream(spark, RUN_LOG, src), out, ck, compact_every=3))
     assert same(streaming.read_mean_run_time(spark, out), runs.mean_run_time(log))
     out, ck = os.path.join(scratch_dir, "runs"), os.path.join(scratch_dir, "ck2")
     run(streaming.start_run_ingest(stream(spark, RUN_LOG, src), out, ck))
@@ -79,8 +79,10 @@ def test_adjacency_validation_over_batches(spark, scratch_dir):
 def test_friend_recommendations_over_batches(spark, scratch_dir):
     lists = table("friend_lists", spark)
     src, out, ck = (os.path.join(scratch_dir, p) for p in ("src", "out", "ck"))
-    arrive(spark, lists, src, 4)
-    run(streaming.start_friend_recommendations(stream(spark, FRIEND_LISTS, src), out, ck))
+    arrive(spark, lists, src, 5)
+    # Compacting after every second batch leaves a snapshot and later batches to merge.
+    run(streaming.start_friend_recommendations(stream(spark, FRIEND_LISTS, src), out, ck, compact_every=2))
+    assert os.path.isdir(os.path.join(out, "pairs", "_snapshots"))
     assert same(streaming.read_friend_recommendations(spark, out), graph.recommend_friends(graph.friend_lists(lists)))
 
 
