@@ -384,7 +384,7 @@ def pair_expansion_by_user(lists: DataFrame) -> DataFrame:
     return lists.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(d).alias("entries"),
-        F.sum(d * (d - 1) / 2).cast("bigint").alias("generated_pairs"),
+        F.sum(F.expr("CAST(size(friends) AS BIGINT) * (size(friends) - 1) div 2")).cast("bigint").alias("generated_pairs"),
     )
 
 
@@ -410,9 +410,8 @@ def graph_pair_totals(
     def row(**values: Column) -> list[Column]:
         return [values.get(m, F.lit(None).cast("bigint")).cast("bigint").alias(m) for m in metrics]
 
-    sizes = lists.agg(
-        *row(generated_pairs=F.sum(d * (d - 1) / 2), direct_edges=F.coalesce(F.sum(d), F.lit(0)))
-    )
+    pairs_per_list = F.expr("CAST(size(friends) AS BIGINT) * (size(friends) - 1) div 2")
+    sizes = lists.agg(*row(generated_pairs=F.sum(pairs_per_list), direct_edges=F.coalesce(F.sum(d), F.lit(0))))
     scored = scored_pairs(lists, (), block_size)
     pairs = scored.agg(
         *row(
