@@ -251,3 +251,27 @@ def test_block_cap_keeps_every_pair(spark, monkeypatch):
     lists = lists_df(spark, rows)
     assert graph.friend_pairs(lists, block_size=4).count() == 42 * 41 // 2 + 21
     assert recs_of(graph.recommend_friends(lists, block_size=4)) == brute_force(rows)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=graphs, seed=st.integers(min_value=0, max_value=10_000))
+def test_order_and_partitioning_do_not_matter(spark, rows, seed):
+    import random
+
+    rng = random.Random(seed)
+    shuffled = [(u, rng.sample(f, len(f))) for u, f in rows]
+    rng.shuffle(shuffled)
+    base = recs_of(graph.recommend_friends(lists_df(spark, rows)))
+    moved = graph.friend_lists(spark.createDataFrame(shuffled, SCHEMA).repartition(rng.randint(1, 7)))
+    assert recs_of(graph.recommend_friends(moved, block_size=2)) == base
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=graphs)
+def test_scores_symmetric_and_no_direct_friend_recommended(spark, rows):
+    lists = lists_df(spark, rows)
+    top = graph.top_k_candidates(graph.mirror_candidates(graph.candidate_pairs(lists)), k=100).collect()
+    scores = {(r.user_id, r.candidate_id): r.mutual_friends for r in top}
+    assert all(scores.get((c, u)) == s for (u, c), s in scores.items())
+    direct = {(u, f) for u, fs in rows for f in fs} | {(f, u) for u, fs in rows for f in fs}
+    assert not any((u, c) in direct for u, c in scores)

@@ -178,3 +178,12 @@ def test_read_text_files_from_disk(spark, scratch_dir):
     assert counts(text_ops.word_count(book, "space")) == {
         "": 3, "The": 1, "cat": 1, "cat\tdog": 1, "cat,": 1, "the": 1, "the\xa0end": 1
     }
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(st.text(alphabet=ALPHABET, max_size=24), min_size=1, max_size=12))
+def test_counts_sum_to_token_count(spark, lines):
+    df = sample(spark, lines)
+    for mode in PYTHON_MODES:
+        total = sum(r.n for r in text.word_count_by_dataset(df, mode).collect())
+        assert total == text.tokenize(df, mode).count() == sum(len(PYTHON_MODES[mode](s)) for s in lines)
