@@ -70,3 +70,22 @@ def test_scan_reads_only_needed_columns(spark):
     df = run_plans.failed_runs_report(spark, compare.data_root("sf0.001"))
     text = plan_text(df)
     assert "stderr_tail" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_lookup_broadcasts_wanted_users_before_scoring(spark):
+    df = graph_plans.recommend_for_users(spark, compare.data_root("sf0.001"))
+    text = optimized_text(df)
+    physical = plan_text(df)
+    assert "LeftSemi" in text
+    assert "BroadcastExchange" in physical or "BroadcastHashJoin" in physical
+
+
+def test_corpus_scan_never_shuffles_file_contents(spark):
+    from kith.plans import corpus as corpus_plans
+
+    df = corpus_plans.scan_corpus(spark, compare.data_root("sf0.001"))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in final
+    for exchange in final.split("Exchange")[1:]:
+        assert "content" not in exchange.split("\n")[0]
