@@ -177,3 +177,27 @@ def run_time_by_input_size(run_log: DataFrame, token_totals: DataFrame) -> DataF
         "mean_ms",
         F.try_divide(F.col("mean_ms") * 1000, F.col("tokens")).alias("ms_per_1k_tokens"),
     )
+
+
+def engine_run_outliers(run_log: DataFrame, factor: float = 3.0, accuracy: int = 10000) -> DataFrame:
+    """Runs slower than ``factor`` times the median of their dataset and engine.
+
+    The median per group is ``percentile_approx`` (a mergeable summary per task, exact below
+    ``accuracy`` runs per group). Groups number datasets times engines, so the join back to the
+    runs is left to adaptive execution, which broadcasts the medians once measured.
+    """
+    timed = timed_runs(run_log)
+    medians = timed.groupBy("dataset", "engine").agg(
+        F.percentile_approx("elapsed_ms", 0.5, accuracy).cast("double").alias("median_ms")
+    )
+    slow = timed.join(medians, ["dataset", "engine"]).where(F.col("elapsed_ms") > factor * F.col("median_ms"))
+    return slow.select(
+        "run_id",
+        "dataset",
+        "engine",
+        "iteration",
+        "elapsed_ms",
+        "median_ms",
+        F.try_divide(F.col("elapsed_ms"), F.col("median_ms")).alias("ratio"),
+        "exit_code",
+    )

@@ -48,3 +48,8 @@ def run_time_by_input_size(spark: SparkSession, root: str) -> DataFrame:
     """Mean run time per dataset and engine beside the dataset's lines and single-space tokens."""
     totals = text.corpus_token_totals(read_table(spark, root, "book_lines")).where("mode = 'space'")
     return runs.run_time_by_input_size(_log(spark, root), totals)
+
+
+def engine_run_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Runs slower than three times their dataset and engine's median run time."""
+    return runs.engine_run_outliers(_log(spark, root))

@@ -68,3 +68,21 @@ def test_median_and_headline(spark):
     head = {(r.slower, r.faster): r for r in runs.headline_speedups(log(spark)).collect()}
     assert abs(head[("hadoop", "linux")].geo_mean_ratio - 16.0) < 1e-9
     assert head[("spark", "hadoop")].datasets == 1
+
+
+def test_outliers_against_exact_medians(spark):
+    import statistics
+
+    t = dt.datetime(2024, 9, 3)
+    extra = [(200 + i, "d1", "hadoop", 4, "h", t, ms, 0, t, None) for i, ms in enumerate([16000, 15001, 14999, 4000])]
+    df = log(spark, extra)
+    rows = {r.run_id: r for r in runs.engine_run_outliers(df).collect()}
+    times = {}
+    for r in runs.timed_runs(df).collect():
+        times.setdefault((r.dataset, r.engine), []).append((r.run_id, r.elapsed_ms))
+    expected = set()
+    for group in times.values():
+        median = statistics.median_low([ms for _, ms in group])
+        expected |= {run_id for run_id, ms in group if ms > 3 * median}
+    assert set(rows) == expected == {200, 201}
+    assert all(r.ratio > 3 for r in rows.values())
