@@ -79,25 +79,35 @@ def tokenizer_disagreements(lines: DataFrame) -> DataFrame:
 
 
 def corpus_token_totals(lines: DataFrame) -> DataFrame:
-    """Per ``(dataset, mode)``: lines, tokens, distinct words and empty tokens."""
-    per_word = word_count_all_modes(lines)
-    stats = per_word.groupBy("dataset", "mode").agg(
-        F.sum("n").alias("tokens"),
-        F.count(F.lit(1)).alias("distinct_words"),
-        F.sum(F.when(F.col("word") == "", F.col("n")).otherwise(0)).alias("empty_tokens"),
+    """Per ``(dataset, mode)``: lines, tokens, distinct words and empty tokens.
+
+    Each line also emits one null-word marker per mode, so the line count comes out of the same
+    aggregate as the word counts: the lines are scanned and deduplicated once, and every dataset
+    with a line gets a row for every mode even when it has no tokens.
+    """
+    marker = F.array(F.lit(None).cast("string"))
+    per_mode = F.array(
+        *[
+            F.struct(
+                F.lit(m).alias("mode"),
+                F.concat(marker, F.coalesce(tokens(F.col("line"), m), F.array().cast("array<string>"))).alias("toks"),
+            )
+            for m in MODES
+        ]
     )
-    line_counts = distinct_lines(lines).groupBy("dataset").agg(F.count(F.lit(1)).alias("lines"))
-    grid = line_counts.select(
-        "dataset", "lines", F.explode(F.array(*[F.lit(m) for m in MODES])).alias("mode")
+    by_mode = distinct_lines(lines).select("dataset", F.explode(per_mode).alias("_m"))
+    per_word = (
+        by_mode.select(F.col("_m.mode").alias("mode"), "dataset", F.explode("_m.toks").alias("word"))
+        .groupBy("mode", "dataset", "word")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
+    is_word = F.col("word").isNotNull()
     zero = F.lit(0).cast("bigint")
-    return grid.join(stats, ["dataset", "mode"], "left").select(
-        "dataset",
-        "mode",
-        "lines",
-        F.coalesce("tokens", zero).alias("tokens"),
-        F.coalesce("distinct_words", zero).alias("distinct_words"),
-        F.coalesce("empty_tokens", zero).alias("empty_tokens"),
+    return per_word.groupBy("dataset", "mode").agg(
+        F.sum(F.when(~is_word, F.col("n")).otherwise(zero)).alias("lines"),
+        F.sum(F.when(is_word, F.col("n")).otherwise(zero)).alias("tokens"),
+        F.count(F.when(is_word, 1)).alias("distinct_words"),
+        F.sum(F.when(F.col("word") == "", F.col("n")).otherwise(zero)).alias("empty_tokens"),
     )
 
 
