@@ -343,9 +343,11 @@ def graph_ids(lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def users_without_recommendations(lists: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Ids of the graph that get no recommendation row, with ``has_row``.
 
-    A user gets a row exactly when it has a candidate, so no ranking is needed.
+    A user gets a row exactly when it has a candidate, so no ranking is needed. The served ids are
+    made distinct before the anti join, so map-side partial aggregation sends each id at most once
+    per task instead of once per candidate.
     """
-    served = mirror_candidates(candidate_pairs(lists, (), block_size)).select("user_id")
+    served = mirror_candidates(candidate_pairs(lists, (), block_size)).select("user_id").distinct()
     return graph_ids(lists).join(served, "user_id", "left_anti").select("user_id", "has_row")
 
 
