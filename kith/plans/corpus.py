@@ -26,3 +26,7 @@ def scan_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 def book_file_checks(spark: SparkSession, root: str) -> DataFrame:
     return corpus.book_file_checks(_files(spark, root))
+
+
+def superseded_downloads(spark: SparkSession, root: str) -> DataFrame:
+    return corpus.superseded_downloads(_files(spark, root))

@@ -124,6 +124,32 @@ def test_scan_corpus_uses_latest_download(spark):
     assert got == [("a.txt", 1, "new"), ("a.txt", 2, "lines"), ("b.txt", 1, "keep")]
 
 
+def test_superseded_downloads_lists_all_but_the_latest(spark):
+    import datetime as dt
+
+    day = [dt.datetime(2024, 9, d) for d in (1, 2, 3)]
+    files = spark.createDataFrame(
+        [
+            ("https://h/x/a.txt", day[0], b"old"),
+            ("https://h/x/a.txt", day[0], b"old"),  # a repeated row: one download, two copies
+            ("https://h/x/a.txt", day[2], b"newest"),
+            ("https://m/y/a.txt", day[1], b"mirror"),
+            ("https://h/x/b.txt", day[0], b"only"),
+            ("https://h/x/c.txt", day[1], b"c1"),
+            ("https://m/y/c.txt", day[1], b"c22"),  # same time: the larger url is the latest
+        ],
+        FILES,
+    )
+    got = sorted(tuple(r) for r in corpus.superseded_downloads(files).collect())
+    assert got == [
+        ("a.txt", "https://h/x/a.txt", day[0], 2, 6, "https://h/x/a.txt", day[2]),
+        ("a.txt", "https://m/y/a.txt", day[1], 1, 6, "https://h/x/a.txt", day[2]),
+        ("c.txt", "https://h/x/c.txt", day[1], 1, 2, "https://m/y/c.txt", day[1]),
+    ]
+    shuffled = corpus.superseded_downloads(files, broadcast_limit=0)
+    assert sorted(tuple(r) for r in shuffled.collect()) == got
+
+
 def test_book_file_checks(spark):
     data = b"\xef\xbb\xbfa\r\nb\rc\nd\xe9\r\n"
     row = corpus.book_file_checks(file_rows(spark, [("k.txt", data)])).first()
