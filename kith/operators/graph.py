@@ -466,3 +466,46 @@ def candidate_score_histogram(lists: DataFrame, block_size: int = DEFAULT_BLOCK_
         .groupBy("mutual_friends")
         .agg(F.count(F.lit(1)).alias("pairs"))
     )
+
+
+def recommendations_by_degree(
+    lists: DataFrame, k: int = DEFAULT_K, block_size: int = DEFAULT_BLOCK_SIZE
+) -> DataFrame:
+    """How list length shapes recommendations, per power-of-two bucket of a user's list entries.
+
+    A user's degree is the number of entries in the lists it owns (0 for an id that is only
+    listed); bucket ``[2^b, 2^(b+1) - 1]`` holds degrees with ``b + 1`` binary digits. Per bucket:
+    ``users``, ``users_with_recommendations``, ``full_lists`` (users given ``k`` ids),
+    ``mean_recommendations`` over all its users and ``mean_top_score`` (the best candidate's
+    mutual friends) over those with recommendations.
+
+    Owners, listed ids and ranked candidates are unioned into one aggregate by user, so no join
+    is planned and a much-listed id sends one partial row per task.
+    """
+    top = top_k_candidates(mirror_candidates(candidate_pairs(lists, (), block_size)), k)
+    zero = F.lit(0).cast("bigint")
+    none = F.lit(None).cast("bigint")
+    owners = lists.select("user_id", F.size("friends").cast("bigint").alias("entries"), zero.alias("recs"), none.alias("score"))
+    listed = lists.select(F.explode("friends").alias("user_id"), zero.alias("entries"), zero.alias("recs"), none.alias("score"))
+    ranked = top.select("user_id", zero.alias("entries"), F.lit(1).cast("bigint").alias("recs"), F.col("mutual_friends").cast("bigint").alias("score"))
+    per_user = (
+        owners.unionByName(listed)
+        .unionByName(ranked)
+        .groupBy("user_id")
+        .agg(F.sum("entries").alias("degree"), F.sum("recs").alias("recs"), F.max("score").alias("top_score"))
+    )
+    low = F.when(F.col("degree") == 0, zero).otherwise(
+        F.expr("shiftleft(CAST(1 AS BIGINT), length(bin(degree)) - 1)")
+    )
+    high = F.when(F.col("degree") == 0, zero).otherwise(low * 2 - 1)
+    return (
+        per_user.select(low.alias("degree_low"), high.alias("degree_high"), "recs", "top_score")
+        .groupBy("degree_low", "degree_high")
+        .agg(
+            F.count(F.lit(1)).alias("users"),
+            F.count(F.when(F.col("recs") > 0, 1)).alias("users_with_recommendations"),
+            F.count(F.when(F.col("recs") >= k, 1)).alias("full_lists"),
+            F.avg("recs").alias("mean_recommendations"),
+            F.avg("top_score").alias("mean_top_score"),
+        )
+    )

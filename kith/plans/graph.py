@@ -112,3 +112,7 @@ def write_adjacency_lines(spark: SparkSession, root: str) -> DataFrame:
 def candidate_score_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Number of candidate pairs per mutual-friend count, to see how scores are spread."""
     return graph.candidate_score_histogram(_lists(spark, root))
+
+
+def recommendations_by_degree(spark: SparkSession, root: str) -> DataFrame:
+    return graph.recommendations_by_degree(_lists(spark, root))

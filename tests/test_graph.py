@@ -30,8 +30,8 @@ def recs_of(df) -> dict[int, list[int]]:
     return {r["user_id"]: list(r["recommendations"]) for r in df.collect()}
 
 
-def brute_force(rows, k=10, dedupe=False):
-    """Recommendations computed directly from the definition, position pair by position pair."""
+def brute_candidates(rows, dedupe=False):
+    """Each user's ``(candidate, score)`` list computed directly from the definition."""
     score = Counter()
     direct = set()
     for user, friends in rows:
@@ -47,8 +47,41 @@ def brute_force(rows, k=10, dedupe=False):
             continue
         candidates[a].append((b, s))
         candidates[b].append((a, s))
+    return candidates
+
+
+def brute_force(rows, k=10, dedupe=False):
+    """Recommendations computed directly from the definition, position pair by position pair."""
     return {
-        u: [c for c, _ in sorted(cs, key=lambda x: (-x[1], x[0]))[:k]] for u, cs in candidates.items()
+        u: [c for c, _ in sorted(cs, key=lambda x: (-x[1], x[0]))[:k]]
+        for u, cs in brute_candidates(rows, dedupe).items()
+    }
+
+
+def brute_degree_report(rows, k=10):
+    """The degree report computed per user in Python: bucket -> (users, with recs, full, recs, top scores)."""
+    degree = Counter()
+    ids = set()
+    for user, friends in rows:
+        degree[user] += len(friends)
+        ids.add(user)
+        ids.update(friends)
+    candidates = brute_candidates(rows)
+    report = defaultdict(lambda: [0, 0, 0, [], []])
+    for u in ids:
+        d = degree[u]
+        low = 0 if d == 0 else 1 << (d.bit_length() - 1)
+        cs = sorted(candidates.get(u, []), key=lambda x: (-x[1], x[0]))[:k]
+        entry = report[(low, 0 if d == 0 else 2 * low - 1)]
+        entry[0] += 1
+        entry[1] += bool(cs)
+        entry[2] += len(cs) >= k
+        entry[3].append(len(cs))
+        if cs:
+            entry[4].append(cs[0][1])
+    return {
+        key: (users, served, full, sum(recs) / len(recs), sum(top) / len(top) if top else None)
+        for key, (users, served, full, recs, top) in report.items()
     }
 
 
@@ -275,3 +308,35 @@ def test_scores_symmetric_and_no_direct_friend_recommended(spark, rows):
     assert all(scores.get((c, u)) == s for (u, c), s in scores.items())
     direct = {(u, f) for u, fs in rows for f in fs} | {(f, u) for u, fs in rows for f in fs}
     assert not any((u, c) in direct for u, c in scores)
+
+
+def test_recommendations_by_degree_of_hub_and_listed_only_ids(spark):
+    # A hub of nine, a repeated row and id 99 that only appears inside a list.
+    rows = [(1, list(range(2, 11))), (2, [1, 3]), (2, [1, 3]), (3, [99]), (4, [])]
+    got = {
+        (r.degree_low, r.degree_high): (
+            r.users, r.users_with_recommendations, r.full_lists, r.mean_recommendations, r.mean_top_score
+        )
+        for r in graph.recommendations_by_degree(lists_df(spark, rows), k=3, block_size=4).collect()
+    }
+    assert got == brute_degree_report(rows, k=3)
+    assert got[(8, 15)][0] == 1 and got[(0, 0)][0] == 8  # 4 (empty list), 5..10 and 99
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=graphs, k=st.integers(min_value=1, max_value=4))
+def test_recommendations_by_degree_matches_brute_force(spark, rows, k):
+    report = graph.recommendations_by_degree(lists_df(spark, rows), k=k, block_size=3).collect()
+    got = {
+        (r.degree_low, r.degree_high): (
+            r.users, r.users_with_recommendations, r.full_lists, r.mean_recommendations, r.mean_top_score
+        )
+        for r in report
+    }
+    expected = brute_degree_report(rows, k=k)
+    assert got.keys() == expected.keys()
+    for key, (users, served, full, recs, top) in expected.items():
+        g = got[key]
+        assert g[:3] == (users, served, full)
+        assert g[3] == pytest.approx(recs)
+        assert g[4] == (None if top is None else pytest.approx(top))
