@@ -114,8 +114,29 @@ def compact(
     )
 
 
+# Deduplication state keeps every key a stream has seen, so it is kept in RocksDB on local disk,
+# with changelog checkpoints, rather than in executor memory. Applied only where the session
+# names no state store of its own; a restarted query keeps the store its checkpoint recorded.
+_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already chose a state store."""
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is not None:
+        return
+    for key, value in _DISK_STATE.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def start(stream_writer, checkpoint: str, available_now: bool = True, processing_time: str | None = None):
     """Start a configured ``DataStreamWriter`` with its checkpoint and trigger."""
+    use_disk_state(SparkSession.active())
     writer = stream_writer.option("checkpointLocation", checkpoint)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)

@@ -127,3 +127,20 @@ def test_corpus_ingest_ignores_an_older_download_arriving_later(spark, scratch_d
     download("b.txt", 3, b"").coalesce(1).write.mode("append").parquet(src)
     run(streaming.start_corpus_ingest(stream(spark, BOOK_FILES, src), out, ck))
     assert sorted(tuple(r) for r in streaming.read_corpus(spark, out).collect()) == [("a.txt", 1, "newer")]
+
+
+def test_disk_state_keeps_a_chosen_state_store(spark):
+    from kith.streaming.common import use_disk_state
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    chosen = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(key, chosen)
+    try:
+        use_disk_state(spark)
+        assert spark.conf.get(key) == chosen
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
