@@ -120,7 +120,15 @@ def friend_pairs(
     A list of ``d`` ids gives ``d(d-1)/2`` rows; the owner takes no part, and nothing is
     deduplicated, so a repeated id ``x`` gives ``(x, x)``.
     """
-    blocks = _position_blocks(lists, by, block_size)
+    return _pairs_from_blocks(_position_blocks(lists, by, block_size), by)
+
+
+def _pairs_from_blocks(blocks: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Expand block rows ``(*by, _left, _right)`` into ``(user_a, user_b)`` pairs, smaller id first.
+
+    A row with ``_right`` null gives every two positions of ``_left``; otherwise every id of
+    ``_left`` with every id of ``_right``.
+    """
     left = blocks.select(
         *_cols(by), F.posexplode("_left").alias("_i", "_a"), "_left", "_right"
     )
@@ -159,13 +167,14 @@ def scored_pairs(
     One aggregate over the tagged rows: the count of ``+1`` rows is the score and a ``-1`` row
     marks a direct link, so scoring and the anti join against direct edges share one shuffle.
     """
-    return (
-        tagged_connections(lists, by, block_size)
-        .groupBy(*by, "user_a", "user_b")
-        .agg(
-            F.count(F.when(F.col("tag") > 0, 1)).alias("mutual_friends"),
-            (F.min("tag") < 0).alias("direct"),
-        )
+    return _score_tagged(tagged_connections(lists, by, block_size), by)
+
+
+def _score_tagged(tagged: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``mutual_friends`` (the ``+1`` rows) and ``direct`` (any ``-1`` row) per pair, in one aggregate."""
+    return tagged.groupBy(*by, "user_a", "user_b").agg(
+        F.count(F.when(F.col("tag") > 0, 1)).alias("mutual_friends"),
+        (F.min("tag") < 0).alias("direct"),
     )
 
 
@@ -373,11 +382,105 @@ def symmetric_friend_lists(lists: DataFrame, by: Sequence[str] = ()) -> DataFram
     )
 
 
+def symmetric_edges(lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each friendship of the symmetric graph in both directions, once: ``(*by, user_id, friend_id)``.
+
+    A link listed in either direction links both ways; self links are dropped. The distinct is
+    keyed on both ids, so a much-listed user is spread over tasks.
+    """
+    return _symmetric_links(lists, by).distinct()
+
+
+def _symmetric_links(lists: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Every listed link in both directions, self links dropped and repeats kept."""
+    links = lists.select(*_cols(by), "user_id", F.explode("friends").alias("_f")).where(
+        F.col("_f") != F.col("user_id")
+    )
+    forward = links.select(*_cols(by), "user_id", F.col("_f").alias("friend_id"))
+    backward = links.select(*_cols(by), F.col("_f").alias("user_id"), F.col("user_id").alias("friend_id"))
+    return forward.unionByName(backward)
+
+
+def _symmetric_blocks(
+    links: DataFrame, by: Sequence[str], block_size: int
+) -> DataFrame:
+    """Block rows ``(*by, _left, _right)`` covering every two friends of each user.
+
+    ``links`` are ``(*by, user_id, friend_id)`` rows and may repeat. A user with ``d`` link rows
+    hashes its friends into ``ceil(d / block_size)`` blocks, so a block holds at most about
+    ``block_size`` distinct ids however large ``d`` is. Every copy of a friend hashes to the same
+    block, so the block's set removes repeats without a separate distinct over all links, and
+    map-side partial aggregation sends each id at most once per task. Each block is then copied once to every
+    block pair it takes part in, and the pair ``(lo, hi)`` gathers its one or two blocks under its
+    own key. No user's friend set is gathered in one place, and a hub's block pairs spread over all
+    tasks. Copies total ``d * ceil(d / block_size)`` ids, a ``block_size``-th of the pairs made.
+    A user with one block skips the copies: its block is already its only block row.
+    """
+    keys = [*by, "user_id"]
+    degree = links.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d"))
+    nb = F.ceil(F.col("_d") / block_size).cast("int")
+    blocks = (
+        links.join(degree, keys)
+        .select(
+            *keys,
+            nb.alias("_nb"),
+            F.pmod(F.xxhash64("friend_id"), nb).cast("int").alias("_b"),
+            "friend_id",
+        )
+        .groupBy(*keys, "_nb", "_b")
+        .agg(F.collect_set("friend_id").alias("_ids"))
+    )
+    single = blocks.where(F.col("_nb") == 1).select(
+        *_cols(by), F.col("_ids").alias("_left"), F.lit(None).cast("array<bigint>").alias("_right")
+    )
+    copies = blocks.where(F.col("_nb") > 1).select(
+        *keys, "_b", "_ids", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_j")
+    ).select(
+        *keys,
+        F.least("_b", "_j").alias("_lo"),
+        F.greatest("_b", "_j").alias("_hi"),
+        F.struct("_b", "_ids").alias("_part"),
+    )
+    paired = copies.groupBy(*keys, "_lo", "_hi").agg(F.collect_list("_part").alias("_parts"))
+    diagonal = F.col("_lo") == F.col("_hi")
+
+    def side(b: str):
+        return F.get(F.filter("_parts", lambda p: p["_b"] == F.col(b)), 0)["_ids"]
+
+    multi = paired.where(diagonal | (F.size("_parts") == 2)).select(
+        *_cols(by),
+        side("_lo").alias("_left"),
+        F.when(~diagonal, side("_hi")).alias("_right"),
+    )
+    # Block rows are few and small, but each makes up to block_size^2 pairs: spread them evenly
+    # instead of leaving them in the few tasks their small shuffle output would coalesce into.
+    return single.unionByName(multi).repartition(shuffle_partitions(links.sparkSession))
+
+
+def symmetric_candidate_pairs(
+    lists: DataFrame, by: Sequence[str] = (), block_size: int = DEFAULT_BLOCK_SIZE
+) -> DataFrame:
+    """Candidate pairs of the symmetric graph, scored by common friends: ``(user_a, user_b, mutual_friends)``."""
+    blocks = _symmetric_blocks(_symmetric_links(lists, by), by, block_size)
+    second = _pairs_from_blocks(blocks, by).withColumn("tag", F.lit(1))
+    direct = direct_edges(lists, by).withColumn("tag", F.lit(-1))
+    return (
+        _score_tagged(second.unionByName(direct), by)
+        .where(~F.col("direct"))
+        .select(*by, "user_a", "user_b", "mutual_friends")
+    )
+
+
 def recommend_friends_symmetric(
     lists: DataFrame, k: int = DEFAULT_K, block_size: int = DEFAULT_BLOCK_SIZE
 ) -> DataFrame:
-    """Recommendations on the symmetric, duplicate-free graph: non-friends ranked by common friends."""
-    return recommend_friends(symmetric_friend_lists(lists), k, block_size=block_size)
+    """Recommendations on the symmetric, duplicate-free graph: non-friends ranked by common friends.
+
+    Pairs come from bounded blocks of each user's distinct friends, so this never builds a
+    user's whole friend list; see ``symmetric_friend_lists`` for that list as a result.
+    """
+    candidates = mirror_candidates(symmetric_candidate_pairs(lists, (), block_size))
+    return recommendation_lists(top_k_candidates(candidates, k))
 
 
 def pair_expansion_by_user(lists: DataFrame) -> DataFrame:

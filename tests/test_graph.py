@@ -8,6 +8,8 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from kith.operators import graph
 
 SCHEMA = "user_id bigint, friends array<bigint>"
@@ -340,3 +342,41 @@ def test_recommendations_by_degree_matches_brute_force(spark, rows, k):
         assert g[:3] == (users, served, full)
         assert g[3] == pytest.approx(recs)
         assert g[4] == (None if top is None else pytest.approx(top))
+
+
+def brute_symmetric(rows, k=10):
+    """Recommendations on the symmetric graph, by common friends, computed directly."""
+    nbrs = defaultdict(set)
+    for user, friends in rows:
+        for f in friends:
+            if f != user:
+                nbrs[user].add(f)
+                nbrs[f].add(user)
+    ids = sorted(nbrs)
+    out = {}
+    for u in ids:
+        scored = [
+            (v, len(nbrs[u] & nbrs[v])) for v in ids if v != u and v not in nbrs[u] and nbrs[u] & nbrs[v]
+        ]
+        if scored:
+            out[u] = [v for v, _ in sorted(scored, key=lambda x: (-x[1], x[0]))[:k]]
+    return out
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=graphs, k=st.integers(min_value=1, max_value=4), block_size=st.integers(min_value=1, max_value=3))
+def test_symmetric_recommendations_from_small_blocks_match_brute_force(spark, rows, k, block_size):
+    got = recs_of(graph.recommend_friends_symmetric(lists_df(spark, rows), k=k, block_size=block_size))
+    assert got == brute_symmetric(rows, k=k)
+
+
+def test_symmetric_hub_blocks_are_bounded(spark):
+    # One hub linked to 400 ids, each of which also links to its successor.
+    rows = [(0, list(range(1, 401)))] + [(i, [i + 1]) for i in range(1, 400)]
+    lists = lists_df(spark, rows)
+    edges = graph.symmetric_edges(lists)
+    blocks = graph._symmetric_blocks(edges, (), 32)
+    sizes = [r[0] for r in blocks.select(F.greatest(F.size("_left"), F.coalesce(F.size("_right"), F.lit(0)))).collect()]
+    assert max(sizes) < 80
+    got = recs_of(graph.recommend_friends_symmetric(lists, k=3, block_size=32))
+    assert got == brute_symmetric(rows, k=3)
