@@ -417,10 +417,17 @@ def _symmetric_blocks(
     A user with one block skips the copies: its block is already its only block row.
     """
     keys = [*by, "user_id"]
-    degree = links.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d"))
-    nb = F.ceil(F.col("_d") / block_size).cast("int")
+    # Only users with more than block_size links need several blocks. There are at most
+    # links / block_size of them, so this side of the join is small enough for the adaptive planner
+    # to broadcast once its size is measured, and the links are not shuffled for the join.
+    hubs = (
+        links.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_d"))
+        .where(F.col("_d") > block_size)
+    )
+    nb = F.coalesce(F.ceil(F.col("_d") / block_size).cast("int"), F.lit(1))
     blocks = (
-        links.join(degree, keys)
+        links.join(hubs, keys, "left")
         .select(
             *keys,
             nb.alias("_nb"),
