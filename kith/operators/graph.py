@@ -619,3 +619,32 @@ def recommendations_by_degree(
             F.avg("top_score").alias("mean_top_score"),
         )
     )
+
+
+def recommendation_overlap(
+    lists: DataFrame, k: int = DEFAULT_K, block_size: int = DEFAULT_BLOCK_SIZE
+) -> DataFrame:
+    """Per user, how the recommendations on the graph as listed compare with the symmetric graph's.
+
+    Returns ``(user_id, listed, symmetric, common, same)``: the number of ids in each list, the ids
+    in both, and whether the two lists are equal. A user with recommendations on either graph gets
+    a row. Both sides hold at most one row per user, so the full outer join on the user id is a
+    plain shuffle join with no hot key.
+    """
+    listed = recommend_friends(lists, k, block_size=block_size).select(
+        "user_id", F.col("recommendations").alias("_l")
+    )
+    symmetric = recommend_friends_symmetric(lists, k, block_size).select(
+        "user_id", F.col("recommendations").alias("_s")
+    )
+    empty = F.array().cast("array<bigint>")
+    joined = listed.join(symmetric, "user_id", "full").select(
+        "user_id", F.coalesce("_l", empty).alias("_l"), F.coalesce("_s", empty).alias("_s")
+    )
+    return joined.select(
+        "user_id",
+        F.size("_l").alias("listed"),
+        F.size("_s").alias("symmetric"),
+        F.size(F.array_intersect("_l", "_s")).alias("common"),
+        (F.col("_l") == F.col("_s")).alias("same"),
+    )

@@ -117,3 +117,8 @@ def candidate_score_histogram(spark: SparkSession, root: str) -> DataFrame:
 def recommendations_by_degree(spark: SparkSession, root: str) -> DataFrame:
     """Per power-of-two bucket of list entries: users, users served, full lists and mean best score."""
     return graph.recommendations_by_degree(_lists(spark, root))
+
+
+def recommendation_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Per user, recommendations on the graph as listed against the symmetric graph's."""
+    return graph.recommendation_overlap(_lists(spark, root))

@@ -380,3 +380,18 @@ def test_symmetric_hub_blocks_are_bounded(spark):
     assert max(sizes) < 80
     got = recs_of(graph.recommend_friends_symmetric(lists, k=3, block_size=32))
     assert got == brute_symmetric(rows, k=3)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=graphs, k=st.integers(min_value=1, max_value=4))
+def test_recommendation_overlap_matches_brute_force(spark, rows, k):
+    got = {
+        r.user_id: (r.listed, r.symmetric, r.common, r.same)
+        for r in graph.recommendation_overlap(lists_df(spark, rows), k=k, block_size=3).collect()
+    }
+    listed, symmetric = brute_force(rows, k=k), brute_symmetric(rows, k=k)
+    expected = {}
+    for u in set(listed) | set(symmetric):
+        a, b = listed.get(u, []), symmetric.get(u, [])
+        expected[u] = (len(a), len(b), len(set(a) & set(b)), a == b)
+    assert got == expected
