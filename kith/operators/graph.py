@@ -410,9 +410,9 @@ def _symmetric_blocks(
     hashes its friends into ``ceil(d / block_size)`` blocks, so a block holds at most about
     ``block_size`` distinct ids however large ``d`` is. Every copy of a friend hashes to the same
     block, so the block's set removes repeats without a separate distinct over all links, and
-    map-side partial aggregation sends each id at most once per task. Each block is then copied once to every
-    block pair it takes part in, and the pair ``(lo, hi)`` gathers its one or two blocks under its
-    own key. No user's friend set is gathered in one place, and a hub's block pairs spread over all
+    map-side partial aggregation sends each id at most once per task. Each block is then copied
+    once to every block pair it takes part in, and the pair ``(lo, hi)`` gathers its one or two
+    blocks under its own key. No user's friend set is gathered in one place, and a hub's block pairs spread over all
     tasks. Copies total ``d * ceil(d / block_size)`` ids, a ``block_size``-th of the pairs made.
     A user with one block skips the copies: its block is already its only block row.
     """
