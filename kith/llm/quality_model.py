@@ -124,8 +124,8 @@ def train_quality_model(
                 model.learn(own, values, wanted_label)
         yield pa.RecordBatch.from_arrays([pa.array([model.weights().tobytes()])], names=["weights"])
 
-    (row,) = rows.repartition(1).mapInArrow(learn, "weights binary").collect()
-    return np.frombuffer(row.weights, np.float32)
+    learned = rows.repartition(1).mapInArrow(learn, "weights binary").collect()
+    return np.frombuffer(learned[0].weights, np.float32) if learned else Ftrl(1 << HASH_BITS).weights()
 
 
 def hash_order(key: object) -> int:
