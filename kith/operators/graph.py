@@ -39,9 +39,6 @@ DEFAULT_K = 10
 # Lists longer than this many positions are cut into blocks before their pairs are generated.
 DEFAULT_BLOCK_SIZE = 256
 
-# At most this many blocks per list; longer lists get longer blocks.
-MAX_BLOCKS = 512
-
 # Above this many wanted users, recommend_for_users ranks the whole graph and then filters,
 # instead of broadcasting the wanted ids into the pair generation.
 BROADCAST_USERS_LIMIT = 1_000_000
@@ -87,19 +84,20 @@ def _position_blocks(lists: DataFrame, by: Sequence[str], block_size: int) -> Da
     A list is cut into blocks of ``block_size`` positions, giving one row per block pair
     ``bi <= bj``: the pairs within one block when ``bi = bj`` (``_right`` null), else every position
     of block ``bi`` with every position of block ``bj``. A list of at most ``block_size`` ids is one
-    such row. A list longer than ``MAX_BLOCKS`` blocks gets ``MAX_BLOCKS`` longer blocks, which
-    bounds the block rows one list makes. Pair work is quadratic in a list's length and does not
-    follow the input's file layout, so the block rows are spread round-robin over tasks before any
-    pair is generated; this is deterministic on retry because Spark sorts rows before a
-    round-robin exchange.
+    such row. Pair work is quadratic in a list's length and does not follow the input's file layout,
+    so a list is spread in two steps: one row for each left block, dealt round-robin over tasks, then
+    its right blocks, dealt again before any pair is made. Both are deterministic on retry because
+    Spark sorts rows before a round-robin exchange.
     """
     size = F.size("friends")
-    blocks = F.least(F.ceil(size / block_size), F.lit(MAX_BLOCKS)).cast("int")
+    blocks = F.ceil(size / block_size).cast("int")
     length = F.ceil(size / blocks).cast("int")
+    tasks = shuffle_partitions(lists.sparkSession)
     return (
         lists.select(*_cols(by), "friends")
         .where(size >= 2)
         .select(*_cols(by), "friends", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_bi"))
+        .repartition(tasks)
         .select(*_cols(by), "friends", "_bi", F.explode(F.sequence("_bi", blocks - 1)).alias("_bj"))
         .select(
             *_cols(by),
@@ -108,7 +106,7 @@ def _position_blocks(lists: DataFrame, by: Sequence[str], block_size: int) -> Da
                 F.col("_bi") != F.col("_bj"), F.slice("friends", F.col("_bj") * length + 1, length)
             ).alias("_right"),
         )
-        .repartition(shuffle_partitions(lists.sparkSession))
+        .repartition(tasks)
     )
 
 
@@ -382,15 +380,6 @@ def symmetric_friend_lists(lists: DataFrame, by: Sequence[str] = ()) -> DataFram
     )
 
 
-def symmetric_edges(lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each friendship of the symmetric graph in both directions, once: ``(*by, user_id, friend_id)``.
-
-    A link listed in either direction links both ways; self links are dropped. The distinct is
-    keyed on both ids, so a much-listed user is spread over tasks.
-    """
-    return _symmetric_links(lists, by).distinct()
-
-
 def _symmetric_links(lists: DataFrame, by: Sequence[str]) -> DataFrame:
     """Every listed link in both directions, self links dropped and repeats kept."""
     links = lists.select(*_cols(by), "user_id", F.explode("friends").alias("_f")).where(
@@ -409,8 +398,7 @@ def _symmetric_blocks(
     ``links`` are ``(*by, user_id, friend_id)`` rows and may repeat. A user with ``d`` link rows
     hashes its friends into ``ceil(d / block_size)`` blocks, so a block holds at most about
     ``block_size`` distinct ids however large ``d`` is. Every copy of a friend hashes to the same
-    block, so the block's set removes repeats without a separate distinct over all links, and
-    map-side partial aggregation sends each id at most once per task. Each block is then copied
+    block, so the block's set removes repeats without a separate distinct over all links. Each block is then copied
     once to every block pair it takes part in, and the pair ``(lo, hi)`` gathers its one or two
     blocks under its own key. No user's friend set is gathered in one place, and a hub's block pairs spread over all
     tasks. Copies total ``d * ceil(d / block_size)`` ids, a ``block_size``-th of the pairs made.
@@ -425,6 +413,7 @@ def _symmetric_blocks(
         .agg(F.count(F.lit(1)).alias("_d"))
         .where(F.col("_d") > block_size)
     )
+    tasks = shuffle_partitions(links.sparkSession)
     nb = F.coalesce(F.ceil(F.col("_d") / block_size).cast("int"), F.lit(1))
     blocks = (
         links.join(hubs, keys, "left")
@@ -434,6 +423,7 @@ def _symmetric_blocks(
             F.pmod(F.xxhash64("friend_id"), nb).cast("int").alias("_b"),
             "friend_id",
         )
+        .repartition(tasks, *keys, "_b")
         .groupBy(*keys, "_nb", "_b")
         .agg(F.collect_set("friend_id").alias("_ids"))
     )
@@ -448,7 +438,8 @@ def _symmetric_blocks(
         F.greatest("_b", "_j").alias("_hi"),
         F.struct("_b", "_ids").alias("_part"),
     )
-    paired = copies.groupBy(*keys, "_lo", "_hi").agg(F.collect_list("_part").alias("_parts"))
+    # Without these explicit exchanges, a join on the user would leave all blocks of a hub in one task.
+    paired = copies.repartition(tasks, *keys, "_lo", "_hi").groupBy(*keys, "_lo", "_hi").agg(F.collect_list("_part").alias("_parts"))
     diagonal = F.col("_lo") == F.col("_hi")
 
     def side(b: str):
@@ -461,7 +452,7 @@ def _symmetric_blocks(
     )
     # Block rows are few and small, but each makes up to block_size^2 pairs: spread them evenly
     # instead of leaving them in the few tasks their small shuffle output would coalesce into.
-    return single.unionByName(multi).repartition(shuffle_partitions(links.sparkSession))
+    return single.unionByName(multi).repartition(tasks)
 
 
 def symmetric_candidate_pairs(

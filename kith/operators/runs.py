@@ -18,8 +18,8 @@ ENGINES = ("hadoop", "linux", "spark")
 
 
 def distinct_runs(run_log: DataFrame) -> DataFrame:
-    """Each run once."""
-    return run_log.dropDuplicates(["run_id"])
+    """The measured columns of each run once. Copies of a run are equal, so a hashed ``distinct`` finds them."""
+    return run_log.select("run_id", "dataset", "engine", "iteration", "elapsed_ms", "exit_code").distinct()
 
 
 def timed_runs(run_log: DataFrame) -> DataFrame:

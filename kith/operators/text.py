@@ -15,8 +15,8 @@ from kith.functions.tokens import MODES, tokens
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each ``(dataset, line_no)`` once."""
-    return lines.dropDuplicates(["dataset", "line_no"])
+    """Each ``(dataset, line_no)`` once. Copies of a line are equal, so a hashed ``distinct`` finds them."""
+    return lines.select("dataset", "line_no", "line").distinct()
 
 
 def tokenize(lines: DataFrame, mode: str = "space") -> DataFrame:
@@ -39,6 +39,13 @@ def word_count_by_dataset(lines: DataFrame, mode: str = "space", dedupe: bool =
     return words.groupBy("dataset", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def dataset_sizes(lines: DataFrame, mode: str = "space") -> DataFrame:
+    """``(dataset, lines, tokens)``, counted without making a row for each token."""
+    return distinct_lines(lines).groupBy("dataset").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.size(tokens(F.col("line"), mode))).alias("tokens")
+    )
+
+
 def word_count(lines: DataFrame, mode: str = "space") -> DataFrame:
     """``(word, n)`` over the whole corpus, regardless of dataset."""
     words = distinct_lines(lines).select(F.explode(tokens(F.col("line"), mode)).alias("word"))

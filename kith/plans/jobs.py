@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kith.operators import graph, runs, text
-from kith.session import scratch_path
+from kith.session import checkpoint_root, scratch_path
 from kith.sources import adjacency, corpus, sinks
 from kith.sources.tables import FRIEND_LISTS, read_table
 
@@ -97,7 +97,8 @@ def write_counts_table(counts: DataFrame, output: str, replace_all: bool = False
     By default only the datasets present in ``counts`` are replaced, so a rerun over some datasets
     replaces their counts and keeps the others; ``replace_all`` replaces the whole table.
     """
-    writer = counts.select("word", "n", "dataset").write.mode("overwrite").partitionBy("dataset")
+    rows = counts.select("word", "n", "dataset").hint("rebalance", "dataset")
+    writer = rows.write.mode("overwrite").partitionBy("dataset")
     if not replace_all:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(output)
@@ -105,17 +106,25 @@ def write_counts_table(counts: DataFrame, output: str, replace_all: bool = False
 
 
 def read_counts_table(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(COUNTS_SCHEMA).parquet(output).select("dataset", "word", "n")
+    return spark.read.schema(COUNTS_SCHEMA).parquet(output).where("word is not null").select("dataset", "word", "n")
 
 
 def run_word_count(lines: DataFrame, output: str, mode: str = "space") -> DataFrame:
-    """Count every dataset's tokens under ``mode`` in one job and write the counts table."""
-    return write_counts_table(text.word_count_by_dataset(lines, mode), output)
+    """Count every dataset's tokens under ``mode`` in one job and write the counts table.
+
+    Each dataset of ``lines`` also gets a row without a word, so that one that now has no tokens
+    still replaces its earlier counts.
+    """
+    seen = lines.select("dataset", F.lit(None).cast("string").alias("word"), F.lit(0).cast("long").alias("n")).distinct()
+    return write_counts_table(text.word_count_by_dataset(lines, mode).unionByName(seen), output)
 
 
 def run_word_count_lines(lines: DataFrame, output: str, mode: str, style: str) -> DataFrame:
-    """Count tokens under ``mode`` and write count lines in ``style``, one folder per dataset."""
-    return sinks.write_word_counts(text.word_count_by_dataset(lines, mode), output, style)
+    """Count tokens under ``mode`` and write count lines in ``style``, one folder per dataset.
+
+    An existing output is replaced as a whole.
+    """
+    return sinks.write_word_counts(text.word_count_by_dataset(lines, mode), output, style, replace_all=True)
 
 
 def spark_word_count_job(spark: SparkSession, root: str) -> DataFrame:
@@ -208,6 +217,7 @@ def ingest_corpus(files: DataFrame, output: str) -> int:
     until a separate clean-up.
     """
     spark = files.sparkSession
+    checkpoint_root(spark)
     latest = corpus.latest_fetch_keys(files)
     current = current_fetches(spark, output).select(
         "dataset", F.struct("fetched_at", "url").alias("_current")

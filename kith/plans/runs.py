@@ -46,7 +46,7 @@ def headline_speedups(spark: SparkSession, root: str) -> DataFrame:
 
 def run_time_by_input_size(spark: SparkSession, root: str) -> DataFrame:
     """Mean run time per dataset and engine beside the dataset's lines and single-space tokens."""
-    totals = text.corpus_token_totals(read_table(spark, root, "book_lines")).where("mode = 'space'")
+    totals = text.dataset_sizes(read_table(spark, root, "book_lines"))
     return runs.run_time_by_input_size(_log(spark, root), totals)
 
 

@@ -3,7 +3,7 @@
 Each writer numbers its lines with ``number_rows``, then writes them range-partitioned and sorted,
 so the part files read in name order give the lines in order, also when written by many tasks.
 Per-dataset writers write one folder per dataset (``dataset=<name>``) and replace only the
-datasets they write. Each writer returns the numbered lines it wrote.
+datasets they write, or all. Each writer returns the numbered lines it wrote.
 """
 
 from __future__ import annotations
@@ -53,18 +53,25 @@ def number_rows(
 
 
 def write_numbered_text(
-    numbered: DataFrame, path: str, partition_by: Sequence[str] = (), position: str = "position"
+    numbered: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    position: str = "position",
+    replace_all: bool = False,
 ) -> None:
     """Write the ``line`` column in ``position`` order, one folder per ``partition_by`` group.
 
-    An existing output is replaced; with ``partition_by`` only the groups written are replaced.
+    An existing output is replaced; with ``partition_by`` only the groups written are, unless
+    ``replace_all`` is set.
     """
     ordered = numbered.repartitionByRange(*partition_by, position).sortWithinPartitions(
         *partition_by, position
     )
     writer = ordered.select(*partition_by, "line").write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by).option(
+            "partitionOverwriteMode", "static" if replace_all else "dynamic"
+        )
     writer.text(path)
 
 
@@ -118,12 +125,14 @@ def count_lines(counts: DataFrame, style: str = "tsv") -> DataFrame:
     return counts.select("dataset", "word", line.alias("line"))
 
 
-def write_word_counts(counts: DataFrame, path: str, style: str = "tsv") -> DataFrame:
+def write_word_counts(
+    counts: DataFrame, path: str, style: str = "tsv", replace_all: bool = False
+) -> DataFrame:
     """Write ``(dataset, word, n)`` as one text folder per dataset, lines in word order.
 
     Words sort in code-point order (Spark compares strings as UTF-8 bytes). Returns
     ``(dataset, position, line)``.
     """
     numbered = number_rows(count_lines(counts, style), ["word"], ["dataset"])
-    write_numbered_text(numbered, path, ["dataset"])
+    write_numbered_text(numbered, path, ["dataset"], replace_all=replace_all)
     return numbered.select("dataset", "position", "line")

@@ -280,8 +280,7 @@ def test_hub_pair_work_is_spread_over_tasks(spark):
     assert max(per_task) <= 2 * total / len(per_task)
 
 
-def test_block_cap_keeps_every_pair(spark, monkeypatch):
-    monkeypatch.setattr(graph, "MAX_BLOCKS", 3)
+def test_many_blocks_keep_every_pair(spark):
     rows = [(0, list(range(1, 41)) + [5, 5]), (1, [2, 3, 4, 5, 6, 7, 8])]
     lists = lists_df(spark, rows)
     assert graph.friend_pairs(lists, block_size=4).count() == 42 * 41 // 2 + 21
@@ -374,8 +373,7 @@ def test_symmetric_hub_blocks_are_bounded(spark):
     # One hub linked to 400 ids, each of which also links to its successor.
     rows = [(0, list(range(1, 401)))] + [(i, [i + 1]) for i in range(1, 400)]
     lists = lists_df(spark, rows)
-    edges = graph.symmetric_edges(lists)
-    blocks = graph._symmetric_blocks(edges, (), 32)
+    blocks = graph._symmetric_blocks(graph._symmetric_links(lists, ()), (), 32)
     sizes = [r[0] for r in blocks.select(F.greatest(F.size("_left"), F.coalesce(F.size("_right"), F.lit(0)))).collect()]
     assert max(sizes) < 80
     got = recs_of(graph.recommend_friends_symmetric(lists, k=3, block_size=32))
@@ -395,3 +393,26 @@ def test_recommendation_overlap_matches_brute_force(spark, rows, k):
         a, b = listed.get(u, []), symmetric.get(u, [])
         expected[u] = (len(a), len(b), len(set(a) & set(b)), a == b)
     assert got == expected
+
+
+def test_symmetric_hub_is_spread_without_broadcasts(spark):
+    rows = [(0, list(range(1, 2001)))]
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for name in names:
+        spark.conf.set(name, "-1")
+    try:
+        links = graph._symmetric_links(lists_df(spark, rows), ())
+        plan = graph._symmetric_blocks(links, (), 32)._jdf.queryExecution().executedPlan().toString()
+        got = recs_of(graph.recommend_friends_symmetric(lists_df(spark, [(0, list(range(1, 101)))]), k=3, block_size=8))
+    finally:
+        for name in names:
+            spark.conf.unset(name)
+    by_block = [line for line in plan.splitlines() if "Exchange hashpartitioning(user_id" in line and "REPARTITION" in line]
+    assert any(", _b#" in line for line in by_block) and any("_lo#" in line for line in by_block)
+    assert got == brute_symmetric([(0, list(range(1, 101)))], k=3)
+
+
+def test_exclude_direct_friends_drops_pairs_of_another_table(spark):
+    scored = spark.createDataFrame([(1, 2, 5), (1, 3, 4)], "user_a long, user_b long, mutual_friends long")
+    edges = spark.createDataFrame([(1, 2), (1, 2), (4, 5)], "user_a long, user_b long")
+    assert [tuple(r) for r in graph.exclude_direct_friends(scored, edges).collect()] == [(1, 3, 4)]

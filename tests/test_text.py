@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import random
 import re
 
 from hypothesis import HealthCheck, given, settings
@@ -213,3 +215,25 @@ def test_counts_sum_to_token_count(spark, lines):
     for mode in PYTHON_MODES:
         total = sum(r.n for r in text.word_count_by_dataset(df, mode).collect())
         assert total == text.tokenize(df, mode).count() == sum(len(PYTHON_MODES[mode](s)) for s in lines)
+
+
+def test_split_files_give_the_same_lines(spark, scratch_dir):
+    rng = random.Random(3)
+    pieces = [b"plain", "caf\u00e9".encode(), b"caf\xe9", b"", b"two  words", b"x" * 90]
+    content = b"\xef\xbb\xbfstart\r\n" + b"".join(
+        rng.choice(pieces) + rng.choice([b"\n", b"\r\n", b"\r"]) for _ in range(400)
+    ) + b"end"
+    files = {"a.txt": content, "b.txt": b"one\n\n", "empty.txt": b""}
+    for name, data in files.items():
+        with open(os.path.join(scratch_dir, name), "wb") as out:
+            out.write(data)
+    whole = spark.createDataFrame([(n, bytearray(d)) for n, d in files.items()], "dataset string, content binary")
+    expected = sorted(map(tuple, corpus.scan_text_lines(whole, keys=("dataset",)).collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        got = corpus.read_corpus(spark, scratch_dir)
+        assert sorted(map(tuple, got.collect())) == expected
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
