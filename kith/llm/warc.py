@@ -26,9 +26,13 @@ _DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
 def base32_sha1(payload: Column) -> Column:
     """The SHA-1 of a string or binary in upper-case base32, five hex digits at a time."""
-    digest = F.sha1(payload)
-    parts = [F.lpad(F.conv(F.substring(digest, i, 5), 16, 32), 4, "0") for i in range(1, 41, 5)]
-    return F.translate(F.concat(*parts), _DIGITS, _BASE32)
+
+    def spelled(digest: Column) -> Column:
+        parts = [F.lpad(F.conv(F.substring(digest, i, 5), 16, 32), 4, "0") for i in range(1, 41, 5)]
+        return F.translate(F.concat(*parts), _DIGITS, _BASE32)
+
+    # As the variable of a transform, the digest is computed once and not once for each part.
+    return F.element_at(F.transform(F.array(F.sha1(payload)), spelled), 1)
 
 
 def write_warc(pages: DataFrame, path: str, least_bytes: int = 0, compression: str = "gzip") -> None:
