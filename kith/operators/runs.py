@@ -18,13 +18,18 @@ ENGINES = ("hadoop", "linux", "spark")
 
 
 def distinct_runs(run_log: DataFrame) -> DataFrame:
+    """Each run once, with all its columns."""
+    return run_log.dropDuplicates(["run_id"])
+
+
+def _measured_runs(run_log: DataFrame) -> DataFrame:
     """The measured columns of each run once. Copies of a run are equal, so a hashed ``distinct`` finds them."""
     return run_log.select("run_id", "dataset", "engine", "iteration", "elapsed_ms", "exit_code").distinct()
 
 
 def timed_runs(run_log: DataFrame) -> DataFrame:
     """Each run once, without the killed runs that have no elapsed time."""
-    return distinct_runs(run_log).where(F.col("elapsed_ms").isNotNull())
+    return _measured_runs(run_log).where(F.col("elapsed_ms").isNotNull())
 
 
 def _mean(ms: str = "elapsed_ms") -> Column:
@@ -63,7 +68,7 @@ def run_time_spread(run_log: DataFrame) -> DataFrame:
 
 def failed_runs_report(run_log: DataFrame) -> DataFrame:
     """Per dataset and engine: all runs, and those failed, of unknown status or killed."""
-    return distinct_runs(run_log).groupBy("dataset", "engine").agg(
+    return _measured_runs(run_log).groupBy("dataset", "engine").agg(
         F.count(F.lit(1)).alias("runs"),
         F.count(F.when(F.col("exit_code") != 0, 1)).alias("failed"),
         F.count(F.when(F.col("exit_code").isNull(), 1)).alias("unknown_status"),
