@@ -18,11 +18,16 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kith.llm.blocks import broadcast_if_small
 from kith.llm.columns import append_columns, slices, text_buffers
+from kith.session import checkpoint_root
 
 #: Texts per language that training uses at most, chosen by a hash of their id.
 TRAINING_TEXTS = 400
 
+#: Parts that a language's ids are dealt over before the sample is chosen among all of them.
+SAMPLE_PARTS = 256
+
 UNDETERMINED = "und"
 
 #: What stands before the first byte of a text.
@@ -113,15 +118,21 @@ def train_language_model(
 ) -> Model:
     """Learn from at most ``texts`` texts of every language in ``lang``.
 
-    Rows with a null text, language or key teach nothing. Tasks count four-byte strings; the driver
-    gets those counts, whose number the sample bounds.
+    Rows with a null text, language or key teach nothing, and of rows that share key and language
+    only the least text does. Tasks count four-byte strings; the driver gets those counts, whose
+    number the sample bounds. Only keys are shuffled to choose the sample, never all texts.
     """
+    checkpoint_root(docs.sparkSession)
     rows = docs.select(F.col(key).alias("_key"), F.col(lang).alias("_lang"), F.col(text).cast("string").alias("_text"))
     rows = rows.where("_key is not null and _lang is not null and _text is not null")
-    ranked = rows.select("_key", "_lang").distinct().withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("_lang").orderBy(F.xxhash64("_key"), "_key"))
-    )
-    sample = rows.join(ranked.where(F.col("_rank") <= texts).drop("_rank"), ["_key", "_lang"])
+    chosen = rows.select("_key", "_lang").distinct()
+    chosen = chosen.withColumn("_part", F.pmod(F.xxhash64("_key"), F.lit(SAMPLE_PARTS)))
+    for group in (["_lang", "_part"], ["_lang"]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("_key"), "_key"))
+        chosen = chosen.withColumn("_rank", rank).where(F.col("_rank") <= texts)
+    chosen = chosen.select("_key", "_lang").checkpoint()
+    sample = rows.join(broadcast_if_small(chosen, chosen.count()), ["_key", "_lang"])
+    sample = sample.groupBy("_key", "_lang").agg(F.min("_text").alias("_text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

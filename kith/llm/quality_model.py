@@ -99,13 +99,15 @@ def train_quality_model(
     """Learn from the texts of ``docs`` that ``labels`` marks 1 (good) or 0.
 
     Training is a single task over at most ``TRAINING_TEXTS`` texts; only the weights come back.
-    Rows with a null key, text or label teach nothing. Without any, all weights are 0.
+    Rows with a null key, text or label teach nothing, and of rows that share a key only the least
+    text does. Without any, all weights are 0.
     """
     marks = labels.select(F.col(key).alias("_key"), F.col(label).cast("int").alias("_label"))
     marks = marks.where("_key is not null and _label in (0, 1)").groupBy("_key").agg(F.max("_label").alias("_label"))
     marks = marks.orderBy(F.xxhash64("_key"), "_key").limit(TRAINING_TEXTS)
     rows = docs.select(F.col(key).alias("_key"), F.col(text).cast("string").alias("_text"))
-    rows = rows.where("_text is not null").join(marks, "_key").select("_key", "_text", "_label")
+    rows = rows.where("_text is not null").join(marks, "_key")
+    rows = rows.groupBy("_key", "_label").agg(F.min("_text").alias("_text"))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = []

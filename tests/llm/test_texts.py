@@ -101,6 +101,16 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.identify_language(docs, nothing).collect()} == {"und"}
 
 
+def test_models_learn_once_from_a_repeated_row(spark):
+    rows = [(i, f"{'good words' if i % 2 else 'bad bad'} {i}", "x" if i % 3 else "y") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(12)], "doc_id long, quality int")
+    repeated = docs.unionByName(docs.where("doc_id < 5")).unionByName(docs.where("doc_id = 3"))
+    once, again = (language_id.train_language_model(d, texts=4) for d in (docs, repeated))
+    assert once.languages == ["x", "y"] and (once.costs == again.costs).all()
+    assert (quality_model.train_quality_model(docs, labels) == quality_model.train_quality_model(repeated, labels)).all()
+
+
 def test_code_length_is_that_of_the_context_tree(spark):
     import numpy as np
     import pyarrow as pa
