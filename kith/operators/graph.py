@@ -78,13 +78,16 @@ def direct_edges(lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _position_blocks(lists: DataFrame, by: Sequence[str], block_size: int) -> DataFrame:
+def _position_blocks(
+    lists: DataFrame, by: Sequence[str], block_size: int, both_ways: bool = False
+) -> DataFrame:
     """Cut each list into block pairs ``(_left, _right)`` that together cover all its position pairs.
 
     A list is cut into blocks of ``block_size`` positions, giving one row per block pair
     ``bi <= bj``: the pairs within one block when ``bi = bj`` (``_right`` null), else every position
     of block ``bi`` with every position of block ``bj``. A list of at most ``block_size`` ids is one
-    such row. Pair work is quadratic in a list's length and does not follow the input's file layout,
+    such row. With ``both_ways`` every two different blocks give two rows, each block being ``_left``
+    in one of them. Pair work is quadratic in a list's length and does not follow the input's file layout,
     so a list is spread in two steps: one row for each left block, dealt round-robin over tasks, then
     its right blocks, dealt again before any pair is made. Both are deterministic on retry because
     Spark sorts rows before a round-robin exchange.
@@ -98,7 +101,10 @@ def _position_blocks(lists: DataFrame, by: Sequence[str], block_size: int) -> Da
         .where(size >= 2)
         .select(*_cols(by), "friends", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_bi"))
         .repartition(tasks)
-        .select(*_cols(by), "friends", "_bi", F.explode(F.sequence("_bi", blocks - 1)).alias("_bj"))
+        .select(
+            *_cols(by), "friends", "_bi",
+            F.explode(F.sequence(F.lit(0) if both_ways else F.col("_bi"), blocks - 1)).alias("_bj"),
+        )
         .select(
             *_cols(by),
             F.slice("friends", F.col("_bi") * length + 1, length).alias("_left"),
@@ -267,24 +273,24 @@ def recommend_friends(
 def _wanted_candidates(lists: DataFrame, wanted: DataFrame, block_size: int) -> DataFrame:
     """Candidate rows ``(user_id, candidate_id, mutual_friends)`` of the wanted users only.
 
-    Tagged rows are mirrored to both users and semi-joined with the broadcast wanted ids before the
-    scoring aggregate, so only rows touching a wanted user are shuffled. A self pair ``(x, x)`` is
-    mirrored twice per position pair, so its score is half its count and it yields two rows.
+    Wanted ids are looked up in the lists first, and only those found are paired with the rest of
+    their list, so no pair without a wanted user is made. Only lists longer than ``block_size`` are
+    shuffled, to spread their work. A self pair ``(x, x)`` is met from both of its positions, so its
+    score is half its count and it yields two rows.
     """
-    tagged = tagged_connections(lists, (), block_size)
-    mirrored = tagged.select(
-        F.inline(
-            F.array(
-                F.struct(
-                    F.col("user_a").alias("user_id"), F.col("user_b").alias("candidate_id"), "tag"
-                ),
-                F.struct(
-                    F.col("user_b").alias("user_id"), F.col("user_a").alias("candidate_id"), "tag"
-                ),
-            )
-        )
-    )
-    touching = mirrored.join(F.broadcast(wanted), "user_id", "left_semi")
+    wanted = F.broadcast(wanted)
+    short = lists.where(F.size("friends") <= block_size).select(
+        F.col("friends").alias("_left"), F.lit(None).cast("array<bigint>").alias("_right")
+    )
+    long = _position_blocks(lists.where(F.size("friends") > block_size), (), block_size, both_ways=True)
+    places = short.unionByName(long).select(F.posexplode("_left").alias("_i", "user_id"), "_left", "_right")
+    before, after = F.slice("_left", F.lit(1), F.col("_i")), F.slice("_left", F.col("_i") + 2, F.size("_left"))
+    second = places.join(wanted, "user_id", "left_semi").select(
+        "user_id", F.explode(F.coalesce("_right", F.concat(before, after))).alias("candidate_id"), F.lit(1).alias("tag")
+    )
+    edges = lists.select("user_id", F.explode("friends").alias("candidate_id"), F.lit(-1).alias("tag"))
+    back = edges.select(F.col("candidate_id").alias("user_id"), F.col("user_id").alias("candidate_id"), "tag")
+    touching = second.unionByName(edges.unionByName(back).join(wanted, "user_id", "left_semi"))
     scored = (
         touching.groupBy("user_id", "candidate_id")
         .agg(F.count(F.when(F.col("tag") > 0, 1)).alias("_n"), F.min("tag").alias("_tag"))
@@ -310,8 +316,8 @@ def recommend_for_users(
     """Recommendations of the users named in ``users``, scored on the whole graph.
 
     Scores come from every list, not only the wanted users' own rows. The distinct wanted ids are
-    counted first: up to ``broadcast_limit`` they are broadcast into the pair stream so that only
-    rows touching them are scored; beyond it the whole graph is ranked and then semi-joined.
+    counted first: up to ``broadcast_limit`` they are broadcast to the lists and only pairs with
+    one of them are made; beyond it the whole graph is ranked and then semi-joined.
     """
     wanted = users.select(F.col(user).alias("user_id")).where(F.col("user_id").isNotNull()).distinct()
     if wanted.count() <= broadcast_limit:

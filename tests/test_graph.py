@@ -216,6 +216,13 @@ def test_recommend_for_users_self_pairs(spark):
     assert recs_of(graph.recommend_for_users(lists, users)) == expected
 
 
+def test_recommend_for_users_over_many_blocks(spark):
+    rows = [(1, [*range(10, 33), 12, 12]), (2, [12, 40, 41]), (3, [40, 12, 13]), (12, [15])]
+    users = spark.createDataFrame([(12,), (40,), (31,)], "user_id bigint")
+    expected = {u: r for u, r in brute_force(rows).items() if u in (12, 40, 31)}
+    assert recs_of(graph.recommend_for_users(lists_df(spark, rows), users, block_size=4)) == expected
+
+
 def test_per_graph_key_keeps_graphs_apart(spark):
     # In graph a, 2 lists 4 directly; that link must not hide the pair (2, 4) of graph b.
     rows = [("a", 1, [2, 3]), ("a", 2, [4]), ("b", 1, [4]), ("b", 5, [2, 4])]
