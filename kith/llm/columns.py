@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: UTF-8 bytes of text that one call of a batch function gets, unless a single text is longer.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 19
 
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -44,7 +44,7 @@ def _powers_of(base: int, count: int) -> np.ndarray:
     """``base ** i`` modulo 2^64 for i below ``count``; the usual sizes are kept."""
     have = _powers.get(base)
     if have is None or len(have) < count:
-        have = np.full(max(count, 1 << 21), base, np.uint64)
+        have = np.full(max(count, 1 << 20), base, np.uint64)
         have[0] = 1
         np.cumprod(have, out=have)
         if count <= 1 << 22:
