@@ -3,7 +3,8 @@
 ``recommend`` reads adjacency text files (``user<TAB>f1,f2,...`` lines) as one graph, writes the
 quarantine of malformed lines, the clean friend lists and the recommendation lines under
 ``--output``. ``wordcount`` reads book files and writes per-dataset word counts under
-``--output``, as a table or as text lines in one of the engines' formats.
+``--output``, as a table or as text lines in one of the engines' formats. ``compare`` reads logs of
+timed runs and writes the report that sets the engines side by side per dataset.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import SparkSession
 from kith.functions.tokens import MODES
 from kith.plans import jobs
 from kith.sources import corpus
+from kith.sources.tables import RUN_LOG
 
 
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -33,6 +35,10 @@ def _wordcount(spark: SparkSession, args: argparse.Namespace) -> None:
         jobs.run_word_count_lines(lines, args.output, args.mode, args.format)
 
 
+def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
+    jobs.run_engine_benchmark_report(spark.read.schema(RUN_LOG).parquet(*args.inputs), args.output)
+
+
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="kith", description=__doc__.split("\n\n")[0])
     commands = p.add_subparsers(dest="command", required=True)
@@ -50,6 +56,10 @@ def parser() -> argparse.ArgumentParser:
         help="parquet table partitioned by dataset, word<TAB>n lines, or uniq -c style lines",
     )
     wc.set_defaults(run=_wordcount)
+    compare = commands.add_parser("compare", help="compare engines by their mean run times per dataset")
+    compare.add_argument("inputs", nargs="+", help="run logs as parquet files or folders")
+    compare.add_argument("--output", required=True, help="output folder (parquet), replaced on rerun")
+    compare.set_defaults(run=_compare)
     return p
 
 

@@ -6,7 +6,9 @@ import glob
 import os
 
 from kith import cli
+from kith.operators import runs
 from kith.plans import jobs
+from kith.sources.tables import RUN_LOG
 
 
 def write(path: str, data: bytes) -> None:
@@ -45,3 +47,14 @@ def test_wordcount_command(spark, scratch_dir):
     cli.main(["wordcount", books, "--output", table])
     got = sorted(tuple(r) for r in jobs.read_counts_table(spark, table).collect())
     assert got == [("x.txt", "A", 1), ("x.txt", "a", 1), ("x.txt", "a\tb", 1), ("x.txt", "b", 1)]
+
+
+def test_compare_command(spark, scratch_dir):
+    # Made-up runs of two engines on one dataset.
+    made = [(i, "a.txt", engine, i, "h", None, ms, 0, None, "") for i, (engine, ms) in enumerate([("spark", 300), ("hadoop", 900), ("spark", 500)])]
+    log = spark.createDataFrame(made, RUN_LOG)
+    path, out = os.path.join(scratch_dir, "runs"), os.path.join(scratch_dir, "report")
+    log.write.parquet(path)
+    cli.main(["compare", path, "--output", out])
+    got = spark.read.parquet(out).collect()
+    assert len(got) == 1 and got == runs.engine_benchmark_report(log).collect()
