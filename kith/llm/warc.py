@@ -126,38 +126,34 @@ _SCHEMA = pa.schema([("file", pa.string()), *((n, pa.int64()) for n in _NAMES[1:
 
 
 def _first_records(chains: DataFrame) -> dict[tuple[str, int], tuple[int, int]]:
-    """For every split: where it begins in its file, and where its first record begins.
+    """For every split of a file that has several: where it begins in its file, and where its first record begins.
 
-    The second is -1 if a record from an earlier split fills the whole split. The result has one entry
-    per split, as many as the scan has tasks.
+    The second is -1 if a record from an earlier split fills the whole split. Files that are read in
+    one split need no entry, so the result grows only with the splits of large plain archives.
     """
-    begins: dict[tuple[str, int], int] = {}
-    length: dict[str, int] = defaultdict(int)
-    splits: dict[str, int] = defaultdict(int)
-    for file, block, size in sorted(chains.where("start is null").select("file", "block", "size").collect()):
-        begins[file, block] = length[file]
-        length[file] += size
-        splits[file] += 1
-    offsets = F.create_map(*[F.lit(x) for name, at in begins.items() for x in (f"{name[1]} {name[0]}", at)])
-    offset = offsets[F.concat_ws(" ", "block", "file")]
-    jumps = chains.where("start is not null").select("file", (offset + F.col("start")).alias("at"), (offset + F.col("leaves")).alias("to"))
+    in_file = Window.partitionBy("file")
+    before = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = chains.where("start is null").select(
+        "file", "block",
+        F.coalesce(F.sum("size").over(before), F.lit(0)).alias("begin"),
+        F.count("*").over(in_file).alias("splits"),
+    ).where("splits > 1").checkpoint()
+    most = splits.agg(F.max("splits")).first()[0]
+    if most is None:
+        return {}
+    records = chains.where("start is not null").join(splits, ["file", "block"]).select(
+        "file", "block", (F.col("begin") + F.col("start")).alias("at"), (F.col("begin") + F.col("leaves")).alias("to")
+    ).checkpoint()
+    jumps = records.drop("block")
     reached = jumps.where("at = 0").select("file", "at")
-    for _ in range((max(splits.values()) - 1).bit_length()):
+    for _ in range((most - 1).bit_length()):
         further = reached.join(jumps, ["file", "at"]).select("file", F.col("to").alias("at"))
         reached = reached.unionByName(further).distinct().checkpoint()
         beyond = jumps.select("file", F.col("at").alias("to"), F.col("to").alias("beyond"))
         jumps = jumps.join(beyond, ["file", "to"]).select("file", "at", F.col("beyond").alias("to")).checkpoint()
-    found = defaultdict(list)
-    for file, at in reached.join(chains.where("start is not null").select("file", (offset + F.col("start")).alias("at")), ["file", "at"]).collect():
-        found[file].append(at)
-    ends = {name: at + length[name[0]] for name, at in begins.items()}
-    for file, block in begins:
-        later = [at for (f, _), at in begins.items() if f == file and at > begins[file, block]]
-        ends[file, block] = min(later, default=length[file] + len(MAGIC)) - len(MAGIC)
-    return {
-        name: (begin, min((at for at in found[name[0]] if begin - len(MAGIC) <= at < ends[name]), default=-1))
-        for name, begin in begins.items()
-    }
+    first = records.join(reached, ["file", "at"]).groupBy("file", "block").agg(F.min("at").alias("first"))
+    found = splits.join(first, ["file", "block"], "left").select("file", "block", "begin", F.coalesce("first", F.lit(-1)))
+    return {(file, block): (begin, at) for file, block, begin, at in found.collect()}
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -187,7 +183,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                 if held:
                     yield _row(*held)
                 split, held = now, None
-                begins, wanted = shared.value[now.file, now.block]
+                begins, wanted = shared.value.get((now.file, now.block), (0, 0))
                 inside = True
             start += begins
             if start == wanted and (head := _head(piece)):
