@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -189,11 +189,14 @@ def _applied(spark: SparkSession, output: str) -> DataFrame:
 
 
 def current_fetches(spark: SparkSession, output: str) -> DataFrame:
-    """Per dataset, the latest applied download ``(dataset, fetched_at, url, fetch)``."""
-    latest = _applied(spark, output).groupBy("dataset").agg(
-        F.max(F.struct("fetched_at", "url", "fetch")).alias("_k")
-    )
-    return latest.select("dataset", "_k.fetched_at", "_k.url", "_k.fetch")
+    """Per dataset, the latest applied download ``(dataset, fetched_at, url, fetch)``.
+
+    It is chosen by rank: Spark takes a comparison as a sign that a join with the result is selective,
+    and then reads only the partitions of the lines table that hold these downloads.
+    """
+    newest = Window.partitionBy("dataset").orderBy(F.desc("fetched_at"), F.desc("url"), F.desc("fetch"))
+    ranked = _applied(spark, output).withColumn("_rank", F.row_number().over(newest))
+    return ranked.where("_rank = 1").select("dataset", "fetched_at", "url", "fetch")
 
 
 def read_corpus_table(spark: SparkSession, output: str) -> DataFrame:

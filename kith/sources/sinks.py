@@ -1,6 +1,6 @@
 """Text sinks: recommendation lines, word-count lines and adjacency lines, written in order.
 
-Each writer numbers its lines with ``number_rows``, then writes them range-partitioned and sorted,
+Each writer range-partitions and sorts its lines once. The same rows are then written and numbered,
 so the part files read in name order give the lines in order, also when written by many tasks.
 Per-dataset writers write one folder per dataset (``dataset=<name>``) and replace only the
 datasets they write, or all. Each writer returns the numbered lines it wrote.
@@ -20,31 +20,34 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bi
 OFFSETS_BROADCAST_LIMIT = 1_000_000
 
 
-def number_rows(
-    df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (), name: str = "position"
-) -> DataFrame:
-    """Add ``name`` = 1, 2, ... in ``order_by`` order within each ``partition_by`` group.
+def order_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Range-partition and sort rows on ``keys`` and add ``_row``, an id that rises in this order.
 
-    Rows are range-partitioned and sorted on all keys, given ids and checkpointed, which fixes the
-    order on retry. Each task's count per group (one row per task and group) gives the group's
-    offset in that task, so numbering needs no single task to see a whole group.
+    The result is checkpointed, which fixes the order on retry.
     """
     checkpoint_root(df.sparkSession)
-    keys = [*partition_by, *order_by]
-    ranged = (
+    return (
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_row", F.monotonically_increasing_id())
         .checkpoint()
     )
-    ranged = ranged.withColumn("_part", F.shiftright("_row", _ROW_BITS))
+
+
+def number_ordered(ordered: DataFrame, partition_by: Sequence[str] = (), name: str = "position") -> DataFrame:
+    """Replace ``_row`` of ``order_rows`` by ``name`` = 1, 2, ... within each ``partition_by`` group.
+
+    Each task's count per group (one row per task and group) gives the group's offset in that task,
+    so numbering needs no single task to see a whole group.
+    """
+    ranged = ordered.withColumn("_part", F.shiftright("_row", _ROW_BITS))
     per_task = ranged.groupBy("_part", *partition_by).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
     )
     before = Window.partitionBy(*partition_by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_task.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     # One row per task and group: at most the task count plus the group count. Within the limit
-    # the offsets are broadcast, so the numbered rows keep their range order and are not shuffled.
+    # the offsets are broadcast, so the numbered rows are not shuffled.
     if offsets.count() <= OFFSETS_BROADCAST_LIMIT:
         offsets = F.broadcast(offsets)
     joined = ranged.join(offsets, ["_part", *partition_by])
@@ -52,22 +55,23 @@ def number_rows(
     return numbered.drop("_part", "_row", "_first", "_offset")
 
 
-def write_numbered_text(
-    numbered: DataFrame,
-    path: str,
-    partition_by: Sequence[str] = (),
-    position: str = "position",
-    replace_all: bool = False,
+def number_rows(
+    df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (), name: str = "position"
+) -> DataFrame:
+    """Add ``name`` = 1, 2, ... in ``order_by`` order within each ``partition_by`` group."""
+    return number_ordered(order_rows(df, [*partition_by, *order_by]), partition_by, name)
+
+
+def write_ordered_text(
+    ordered: DataFrame, path: str, partition_by: Sequence[str] = (), replace_all: bool = False
 ) -> None:
-    """Write the ``line`` column in ``position`` order, one folder per ``partition_by`` group.
+    """Write the ``line`` column of ``order_rows``' result, one folder per ``partition_by`` group.
 
-    An existing output is replaced; with ``partition_by`` only the groups written are, unless
-    ``replace_all`` is set.
+    Rows stay in the tasks that hold them, so nothing is shuffled. An existing output is replaced;
+    with ``partition_by`` only the groups written are, unless ``replace_all`` is set.
     """
-    ordered = numbered.repartitionByRange(*partition_by, position).sortWithinPartitions(
-        *partition_by, position
-    )
-    writer = ordered.select(*partition_by, "line").write.mode("overwrite")
+    lines = ordered.sortWithinPartitions(*partition_by, "_row")
+    writer = lines.select(*partition_by, "line").write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by).option(
             "partitionOverwriteMode", "static" if replace_all else "dynamic"
@@ -87,9 +91,9 @@ def recommendation_lines(recs: DataFrame) -> DataFrame:
 
 def write_recommendations(recs: DataFrame, path: str) -> DataFrame:
     """Write recommendation lines in numeric user order; returns ``(position, user_id, line)``."""
-    numbered = number_rows(recommendation_lines(recs), ["user_id"])
-    write_numbered_text(numbered, path)
-    return numbered.select("position", "user_id", "line")
+    ordered = order_rows(recommendation_lines(recs), ["user_id"])
+    write_ordered_text(ordered, path)
+    return number_ordered(ordered).select("position", "user_id", "line")
 
 
 def write_adjacency_lines(lists: DataFrame, path: str) -> DataFrame:
@@ -105,9 +109,9 @@ def write_adjacency_lines(lists: DataFrame, path: str) -> DataFrame:
             F.array_join(F.col("friends").cast("array<string>"), ","),
         ).alias("line"),
     )
-    numbered = number_rows(lines, ["user_id"])
-    write_numbered_text(numbered, path)
-    return numbered.select("position", "line")
+    ordered = order_rows(lines, ["user_id"])
+    write_ordered_text(ordered, path)
+    return number_ordered(ordered).select("position", "line")
 
 
 def count_lines(counts: DataFrame, style: str = "tsv") -> DataFrame:
@@ -133,6 +137,6 @@ def write_word_counts(
     Words sort in code-point order (Spark compares strings as UTF-8 bytes). Returns
     ``(dataset, position, line)``.
     """
-    numbered = number_rows(count_lines(counts, style), ["word"], ["dataset"])
-    write_numbered_text(numbered, path, ["dataset"], replace_all=replace_all)
-    return numbered.select("dataset", "position", "line")
+    ordered = order_rows(count_lines(counts, style), ["dataset", "word"])
+    write_ordered_text(ordered, path, ["dataset"], replace_all=replace_all)
+    return number_ordered(ordered, ["dataset"]).select("dataset", "position", "line")
