@@ -40,6 +40,15 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def write_bucketed_batch(df: DataFrame, path: str, batch_id: int, bucket: str) -> None:
+    """As ``write_batch``, with a folder per value of ``bucket`` inside the batch's partition.
+
+    The batch's folder is replaced as a whole, so a replay leaves no bucket of an earlier attempt.
+    """
+    rows = df.hint("rebalance", bucket)
+    rows.write.mode("overwrite").partitionBy(bucket).parquet(os.path.join(path, f"{BATCH_ID}={batch_id}"))
+
+
 def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
 
@@ -102,13 +111,16 @@ def compact(
     schema: T.StructType,
     merge: Callable[[DataFrame], DataFrame],
     upto: int,
+    bucket: str | None = None,
 ) -> None:
-    """Write the merged rows up to batch ``upto`` as a new snapshot, then log it."""
+    """Write the merged rows up to batch ``upto`` as a new snapshot, by ``bucket`` if given, then log it."""
     merged = read_merged(spark, path, schema, merge, upto)
     if BATCH_ID not in merged.columns:
         merged = merged.withColumn(BATCH_ID, F.lit(upto).cast("bigint"))
     folder = f"upto-{upto}-{uuid.uuid4().hex}"
-    merged.select(*schema.fieldNames(), BATCH_ID).write.parquet(os.path.join(path, "_snapshots", folder))
+    rows = merged.select(*schema.fieldNames(), BATCH_ID)
+    writer = rows.hint("rebalance", bucket).write.partitionBy(bucket) if bucket else rows.write
+    writer.parquet(os.path.join(path, "_snapshots", folder))
     spark.createDataFrame([(upto, folder)], _SNAPSHOT_LOG).write.mode("append").parquet(
         os.path.join(path, "_snapshot_log")
     )

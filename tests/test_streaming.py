@@ -10,6 +10,7 @@ from kith.operators import graph, runs, text
 from kith.sources import adjacency
 from kith.sources.tables import ADJACENCY_LINES, BOOK_LINES, FRIEND_LISTS, LOOKUP_REQUESTS, RUN_LOG
 from kith.streaming import jobs as streaming
+from kith.streaming.common import read_unmerged, write_bucketed_batch
 from tests import compare
 
 
@@ -82,7 +83,7 @@ def test_friend_recommendations_over_batches(spark, scratch_dir):
     arrive(spark, lists, src, 5)
     # Compacting after every second batch leaves a snapshot and later batches to merge.
     run(streaming.start_friend_recommendations(stream(spark, FRIEND_LISTS, src), out, ck, compact_every=2))
-    assert os.path.isdir(os.path.join(out, "pairs", "_snapshots"))
+    assert os.path.isdir(os.path.join(out, "scores", "_snapshots"))
     assert same(streaming.read_friend_recommendations(spark, out), graph.recommend_friends(graph.friend_lists(lists)))
 
 
@@ -98,6 +99,39 @@ def test_friend_recommendations_drop_candidates_that_become_friends(spark, scrat
     assert streaming.read_friend_recommendations(spark, out).count() == 0
 
 
+def executed_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_small_batch_reads_only_its_users_buckets(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "scores")
+    for batch_id, friends in enumerate([list(range(2, 60)), [2, 3]]):
+        pairs = graph.scored_pairs(graph.friend_lists(spark.createDataFrame([(1, friends)], FRIEND_LISTS)))
+        write_bucketed_batch(streaming.score_rows(pairs), path, batch_id, "bucket")
+    users, scores = streaming.touched_scores(read_unmerged(spark, path, streaming._SCORES), 1)
+    assert sorted(r.user_id for r in users.collect()) == [1, 2, 3]
+    assert scores.select("bucket").distinct().count() <= 3
+    assert "bucket" in executed_plan(scores).split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_answers_do_not_shuffle_all_recommendations(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "recs")
+    spark.range(1000).selectExpr("id as user_id", "array(id + 1) as recommendations").write.parquet(path)
+    asked = spark.createDataFrame([(1, 5, None), (2, 5, None), (3, 5000, None)], LOOKUP_REQUESTS)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        answers = streaming.answer_requests(asked, spark.read.parquet(path))
+        steps = executed_plan(answers).splitlines()
+    finally:
+        spark.conf.set(limit, before)
+    scan = next(i for i, step in enumerate(steps) if "FileScan" in step)
+    above = [step for step in steps[:scan] if "Exchange" in step or "BroadcastHashJoin" in step]
+    assert "BroadcastHashJoin" in above[-1]
+    assert sorted((r.request_id, r.recommendations) for r in answers.collect()) == [(1, [6]), (2, [6]), (3, [])]
+
+
 def test_request_answers_over_batches(spark, scratch_dir):
     requests = table("lookup_requests", spark)
     lists = graph.friend_lists(table("friend_lists", spark))
