@@ -53,14 +53,15 @@ def append_columns(
     added = T.StructType.fromDDL(results)
     names = {f.name.lower() for f in added}
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in names]
-    source = docs.select(*kept, docs[text].cast("string").alias("_text"))
+    own = "text" + "_" * max(map(len, docs.columns))  # longer than every carried name, so it equals none
+    source = docs.select(*kept, docs[text].cast("string").alias(own))
     schema = T.StructType([docs.schema[c] for c in kept] + list(added))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "_text"):
+            for part in slices(batch, own):
                 columns = [part.column(i) for i in range(len(kept))]
-                made = [pa.array(x) for x in compute(part.column("_text"))]
+                made = [pa.array(x) for x in compute(part.column(own))]
                 yield pa.RecordBatch.from_arrays(columns + made, names=kept + added.names)
 
     return source.mapInArrow(run, schema)
