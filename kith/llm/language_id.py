@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kith.llm.blocks import broadcast_if_small
@@ -30,6 +30,16 @@ SAMPLE_PARTS = 256
 
 UNDETERMINED = "und"
 
+#: How far a text's bits per byte may exceed those of nearly all left-out texts of its language.
+TOLERANCE = 1.4
+
+#: Bits that a text may take beyond its language's limit, whatever its length: a key of 64 digits.
+SPARE_BITS = 512
+
+#: Limit of a language without left-out texts. Under a model of three texts, unseen texts of a
+#: language take up to 5.7 bits per byte, and random letters 7.7 or more.
+FEW_TEXTS_BITS = 6.0
+
 #: What stands before the first byte of a text.
 _START = ord("\n")
 
@@ -113,14 +123,11 @@ def _build(found: dict[str, tuple[np.ndarray, np.ndarray]]) -> Model:
     return Model(languages, symbols, nodes, table)
 
 
-def train_language_model(
-    docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", texts: int = TRAINING_TEXTS
-) -> Model:
-    """Learn from at most ``texts`` texts of every language in ``lang``.
+def _sample(docs: DataFrame, text: str, lang: str, key: str, texts: int) -> DataFrame:
+    """At most ``texts`` rows of every language: ``_key``, ``_lang`` and ``_text``, none of them null.
 
-    Rows with a null text, language or key teach nothing, and of rows that share key and language
-    only the least text does. Tasks count four-byte strings; the driver gets those counts, whose
-    number the sample bounds. Only keys are shuffled to choose the sample, never all texts.
+    Of rows that share key and language the least text is taken. Only keys are shuffled to choose
+    the sample, never all texts.
     """
     checkpoint_root(docs.sparkSession)
     rows = docs.select(F.col(key).alias("_key"), F.col(lang).alias("_lang"), F.col(text).cast("string").alias("_text"))
@@ -132,7 +139,19 @@ def train_language_model(
         chosen = chosen.withColumn("_rank", rank).where(F.col("_rank") <= texts)
     chosen = chosen.select("_key", "_lang").checkpoint()
     sample = rows.join(broadcast_if_small(chosen, chosen.count()), ["_key", "_lang"])
-    sample = sample.groupBy("_key", "_lang").agg(F.min("_text").alias("_text"))
+    return sample.groupBy("_key", "_lang").agg(F.min("_text").alias("_text"))
+
+
+def train_language_model(
+    docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", texts: int = TRAINING_TEXTS
+) -> Model:
+    """Learn from at most ``texts`` texts of every language in ``lang``.
+
+    Rows with a null text, language or key teach nothing, and of rows that share key and language
+    only the least text does. Tasks count four-byte strings; the driver gets those counts, whose
+    number the sample bounds.
+    """
+    sample = _sample(docs, text, lang, key, texts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,3 +220,51 @@ def identify_language(docs: DataFrame, model: Model, text: str = "text", keep: l
         return [names, np.where(known, chance, 0.0), least / np.maximum(np.diff(offsets), 1)]
 
     return append_columns(docs, "lang_pred string, score double, bits_per_byte double", compute, text, keep)
+
+
+def learn_limits(
+    docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", texts: int = TRAINING_TEXTS
+) -> dict[str, float]:
+    """The most bits per byte that texts of each language in ``lang`` take, for ``in_known_language``.
+
+    A model of one half of the texts measures at most ``texts`` of the other half per language, each
+    under its own language. Equal texts fall into the same half. The limit is ``TOLERANCE`` times the
+    99th percentile, where each text counts by its bytes, so that a short odd one moves it little.
+    Languages with texts in one half only have none.
+    """
+    half = F.pmod(F.xxhash64(F.col(text).cast("string")), F.lit(2))
+    model = train_language_model(docs.where(half == 0), text, lang, key, texts)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    left_out = _sample(docs.where(half == 1), text, lang, key, texts).where("_text != ''")
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        column = {name: i for i, name in enumerate(shared.value.languages)}
+        for batch in batches:
+            for part in slices(batch, "_text"):
+                names = part.column("_lang").to_pylist()
+                known = [i for i, name in enumerate(names) if name in column]
+                own = [column[names[i]] for i in known]
+                _, offsets = text_buffers(part.column("_text"))
+                size = np.diff(offsets)[known]
+                bits = code_lengths(part.column("_text"), shared.value)[known, own] / size
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([names[i] for i in known], pa.string()), pa.array(bits), pa.array(size)],
+                    names=["lang", "bits", "size"],
+                )
+
+    measured = left_out.select("_lang", "_text").mapInArrow(measure, "lang string, bits double, size long")
+    found = measured.groupBy("lang").agg(F.percentile("bits", F.lit(0.99), F.col("size")).alias("bits")).collect()
+    return {r.lang: TOLERANCE * r.bits for r in found}
+
+
+def in_known_language(limits: dict[str, float], text: Column) -> Column:
+    """Whether an identified text is in its ``lang_pred``, or only less unlike it than the others.
+
+    Its ``bits_per_byte`` must keep to the limit of that language, apart from ``SPARE_BITS`` for the
+    whole text: a few words with a number in them are too short to be judged.
+    """
+    limit = F.lit(FEW_TEXTS_BITS)
+    for name, most in limits.items():
+        limit = F.when(F.col("lang_pred") == name, most).otherwise(limit)
+    size = F.octet_length(text.cast("string"))
+    return (F.col("lang_pred") != UNDETERMINED) & (F.col("bits_per_byte") * size <= limit * size + SPARE_BITS)
