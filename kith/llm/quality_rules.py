@@ -20,21 +20,30 @@ from kith.llm.words import find_words, hash_ngrams, hash_words, mix
 
 
 class Band(NamedTuple):
-    """Ratios of raw to compressed bytes that a text of at least ``from_bytes`` bytes may have."""
+    """Ratios of raw to compressed bytes that a text of at least ``from_bytes`` bytes may have.
+
+    ``lowest_wide`` is the lower limit for texts with more than ``WIDE`` of their bytes outside ASCII.
+    """
 
     from_bytes: int
     lowest: float
+    lowest_wide: float
     highest: float
 
 
-#: Prose reaches 1.3 to 2 in a few hundred bytes and 2 to 4 in long texts.
+#: Random words of letters and digits reach 1.20, 1.27, 1.33 and 1.40 at the upper ends of the bands
+#: from 256 bytes on; prose in Latin letters has more at the lower ends. Chinese prose compresses no
+#: better than such noise up to 2,048 bytes, so wide scripts have limits of their own.
 BANDS = (
-    Band(0, 0.0, 6.0),
-    Band(256, 1.05, 5.0),
-    Band(1024, 1.2, 5.0),
-    Band(4096, 1.3, 6.0),
-    Band(32768, 1.4, 8.0),
+    Band(0, 0.0, 0.0, 6.0),
+    Band(256, 1.2, 0.9, 5.0),
+    Band(400, 1.28, 0.95, 5.0),
+    Band(600, 1.36, 1.05, 5.0),
+    Band(1024, 1.45, 1.15, 5.0),
+    Band(4096, 1.5, 1.42, 6.0),
+    Band(32768, 1.5, 1.5, 8.0),
 )
+WIDE = 0.05
 CHUNK_BYTES = 4096
 
 #: Share of a text's full chunks that may lie outside the band of their size.
@@ -74,7 +83,13 @@ def _repeated_words(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _band(size: int, bands: tuple[Band, ...]) -> Band:
-    return max((b for b in bands if b.from_bytes <= size), default=Band(0, 0.0, float("inf")))
+    return max((b for b in bands if b.from_bytes <= size), default=Band(0, 0.0, 0.0, float("inf")))
+
+
+def _within(raw: bytes, ratio: float, bands: tuple[Band, ...]) -> bool:
+    band = _band(len(raw), bands)
+    wide = np.count_nonzero(np.frombuffer(raw, np.uint8) >= 0x80) > WIDE * len(raw)
+    return (band.lowest_wide if wide else band.lowest) <= ratio <= band.highest
 
 
 def measure_texts(
@@ -105,15 +120,13 @@ def measure_texts(
             one = raw[start:end]
             lines.append(_repeated_lines(one))
             ratio = len(one) / len(compress(one)) if one else 0.0
-            limit = _band(len(one), bands)
             full = range(0, len(one) - chunk_bytes + 1, chunk_bytes)
-            part = _band(chunk_bytes, bands)
-            parts = [chunk_bytes / len(compress(one[i : i + chunk_bytes])) for i in full]
-            outside = sum(not part.lowest <= r <= part.highest for r in parts)
+            parts = [one[i : i + chunk_bytes] for i in full]
+            outside = sum(not _within(part, chunk_bytes / len(compress(part)), bands) for part in parts)
             ratios.append(ratio)
             chunks.append(len(parts))
             bad.append(outside)
-            passed.append((not one or limit.lowest <= ratio <= limit.highest) and outside <= bad_chunks * len(parts))
+            passed.append((not one or _within(one, ratio, bands)) and outside <= bad_chunks * len(parts))
         return [
             np.diff(words.bounds),
             totals(((data & 0xC0) != 0x80) & ~spaces),

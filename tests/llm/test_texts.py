@@ -69,6 +69,15 @@ def test_compression_rejects_repeats_and_noise(spark):
     assert {r.doc_id: r.compression_ok for r in measured.collect()} == {0: False, 1: False, 2: True}
 
 
+def test_random_words_of_every_length_are_rejected(spark):
+    # Made-up noise: random letters and digits, cut into words.
+    digits = base64.b64encode(hashlib.shake_256(b"words").digest(60_000)).decode()
+    noise = " ".join(digits[i : i + 5] for i in range(0, len(digits), 5))
+    rows = [(n, noise[:n]) for n in (300, 399, 500, 599, 800, 1023, 2000, 4095, 8000, 30_000, 70_000)]
+    measured = quality_rules.measure_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [r.doc_id for r in measured.collect() if r.compression_ok] == []
+
+
 def test_quality_model_separates_held_out_texts(spark):
     # Made-up documents: poor ones carry marks or repeat a word.
     word = lambda i: hashlib.md5(str(i).encode()).hexdigest()[:5]
