@@ -46,8 +46,8 @@ BANDS = (
 WIDE = 0.05
 CHUNK_BYTES = 4096
 
-#: Share of a text's full chunks that may lie outside the band of their size.
-BAD_CHUNKS = 0.5
+#: Share of a text's chunks that may lie outside the band of their size: none below 80 KB, and an odd table in a book.
+BAD_CHUNKS = 0.05
 
 LEVEL = 3
 SYMBOLS = b"#*$%&|<>"
@@ -103,7 +103,8 @@ def measure_texts(
     """Append the counts, compression ratios and the bands' verdict of every whole text.
 
     Words are runs of characters other than space and the controls from tab to carriage return.
-    Null counts as empty; an empty text has zero counts, ratio 0 and passes the bands.
+    A text of at least ``chunk_bytes`` is measured in chunks of that size; what remains at its end is
+    measured as the text's last ``chunk_bytes``. Null counts as empty; an empty text has zero counts, ratio 0 and passes the bands.
     """
 
     def compute(texts: pa.Array) -> list:
@@ -120,8 +121,10 @@ def measure_texts(
             one = raw[start:end]
             lines.append(_repeated_lines(one))
             ratio = len(one) / len(compress(one)) if one else 0.0
-            full = range(0, len(one) - chunk_bytes + 1, chunk_bytes)
-            parts = [one[i : i + chunk_bytes] for i in full]
+            starts = list(range(0, len(one) - chunk_bytes + 1, chunk_bytes))
+            if starts and len(one) % chunk_bytes:
+                starts.append(len(one) - chunk_bytes)
+            parts = [one[i : i + chunk_bytes] for i in starts]
             outside = sum(not _within(part, chunk_bytes / len(compress(part)), bands) for part in parts)
             ratios.append(ratio)
             chunks.append(len(parts))

@@ -78,6 +78,18 @@ def test_random_words_of_every_length_are_rejected(spark):
     assert [r.doc_id for r in measured.collect() if r.compression_ok] == []
 
 
+def test_texts_that_are_half_junk_are_rejected(spark):
+    # Made-up texts: prose-like words, then one phrase over and over, or random letters.
+    prose = " ".join(hashlib.md5(str(i % 997).encode()).hexdigest()[: 2 + i * i % 7] for i in range(6000))
+    phrase, noise = "buy it now " * 3000, base64.b64encode(hashlib.shake_256(b"half").digest(20_000)).decode()
+    rows = [
+        (0, prose[:4096] + phrase[:4095]), (1, prose[:12_288] + phrase[:12_288]), (2, prose[:12_288] + noise[:12_288]),
+        (3, prose[:8191]), (4, prose[:24_576]),
+    ]
+    measured = quality_rules.measure_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in measured.collect() if r.compression_ok} == {3, 4}
+
+
 def test_quality_model_separates_held_out_texts(spark):
     # Made-up documents: poor ones carry marks or repeat a word.
     word = lambda i: hashlib.md5(str(i).encode()).hexdigest()[:5]
