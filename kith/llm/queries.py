@@ -17,6 +17,7 @@ from kith.llm import (
     quality_model,
     quality_rules,
     shingle_join,
+    token_alignment,
     warc,
 )
 from kith.session import scratch_path
@@ -110,3 +111,22 @@ def document_tokens(spark: SparkSession, root: str, tokenizers: str | None = Non
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def align_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, weighed by the whole corpus.
+
+    ``tokenizers`` is the folder of the vocabulary files, by default that in ``TOKENIZER_DIR``.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    a = token_alignment.byte_level_tokens(os.path.join(folder, "byte_bpe_50k.json"))
+    b = token_alignment.piece_tokens(os.path.join(folder, "piece_bpe_32k.model"))
+    path = scratch_path(spark, "alignment")
+    token_alignment.align_texts(_table(spark, root, "documents"), a, b, keep=["doc_id"]).write.parquet(path)
+    aligned = spark.read.parquet(path)
+    sizes = len(a.tokens), len(b.tokens)
+    counts = token_alignment.count_linked_pairs(aligned, sizes[1]).checkpoint()
+    weighed = token_alignment.add_pair_counts(aligned, counts, *sizes)
+    return token_alignment.describe_groups(weighed, keep=["doc_id", "n_best", "count_sum"]).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
