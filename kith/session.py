@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -44,3 +44,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The parallelism used when a job has to choose a partition count itself."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def write_scratch(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` to a fresh scratch table and return it read back, which cuts its lineage."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
