@@ -12,7 +12,9 @@ from kith.llm import (
     hash_ring,
     language_id,
     license_scan,
+    maxscore,
     packing,
+    phrases,
     pivot_index,
     quality_model,
     quality_rules,
@@ -130,3 +132,14 @@ def align_documents(spark: SparkSession, root: str, tokenizers: str | None = Non
     return token_alignment.describe_groups(weighed, keep=["doc_id", "n_best", "count_sum"]).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most of the time."""
+    return phrases.mine_collocations(_table(spark, root, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the largest inner product."""
+    embeddings = _table(spark, root, "embeddings")
+    return maxscore.search_vectors(embeddings, embeddings.where("vec_id % 100 = 0"))
