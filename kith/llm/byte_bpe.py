@@ -15,12 +15,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kith.llm.columns import append_columns
+from kith.llm.columns import append_columns, even_slices
 
 #: The public split pattern of the vocabulary: contractions, letters, digits, marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -140,9 +141,10 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = shared.value.__getitem__
         for batch in batches:
-            decoded = [b"".join(map(token, ids or ())) for ids in batch.column("token_ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(decoded, pa.binary())], names=[*names, "decoded"]
-            )
+            for part in even_slices(batch, pc.list_value_length(batch.column("token_ids"))):
+                decoded = [b"".join(map(token, ids or ())) for ids in part.column("token_ids").to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(decoded, pa.binary())], names=[*names, "decoded"]
+                )
 
     return encoded.select(*names).mapInArrow(run, schema)

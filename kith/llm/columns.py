@@ -67,16 +67,12 @@ def append_columns(
     return source.mapInArrow(run, schema)
 
 
-def list_slices(batch: pa.RecordBatch, columns: list[str], items: int = 1 << 18) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose lists in ``columns`` hold about ``items`` items together."""
-    lengths = sum(
-        pc.fill_null(pc.list_value_length(batch.column(c)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-        for c in columns
-    )
-    ends = np.cumsum(lengths)
+def even_slices(batch: pa.RecordBatch, items: pa.Array, most: int = 1 << 18) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose numbers of ``items`` add up to about ``most``, or single rows."""
+    ends = np.cumsum(pc.fill_null(items, 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < batch.num_rows:
         before = ends[start - 1] if start else 0
-        end = max(int(np.searchsorted(ends, before + items, side="right")), start + 1)
+        end = max(int(np.searchsorted(ends, before + most, side="right")), start + 1)
         yield batch.slice(start, end - start)
         start = end

@@ -22,7 +22,7 @@ from kith.llm import (
     token_alignment,
     warc,
 )
-from kith.session import scratch_path
+from kith.session import scratch_path, write_scratch
 
 SHARDS = 40
 
@@ -123,15 +123,10 @@ def align_documents(spark: SparkSession, root: str, tokenizers: str | None = Non
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     a = token_alignment.byte_level_tokens(os.path.join(folder, "byte_bpe_50k.json"))
     b = token_alignment.piece_tokens(os.path.join(folder, "piece_bpe_32k.model"))
-    path = scratch_path(spark, "alignment")
-    token_alignment.align_texts(_table(spark, root, "documents"), a, b, keep=["doc_id"]).write.parquet(path)
-    aligned = spark.read.parquet(path)
-    sizes = len(a.tokens), len(b.tokens)
-    counts = token_alignment.count_linked_pairs(aligned, sizes[1]).checkpoint()
-    weighed = token_alignment.add_pair_counts(aligned, counts, *sizes)
-    return token_alignment.describe_groups(weighed, keep=["doc_id", "n_best", "count_sum"]).select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
-    )
+    aligned = token_alignment.align_texts(_table(spark, root, "documents"), a, b, keep=["doc_id"])
+    aligned = write_scratch(aligned, "alignment")
+    counts = write_scratch(token_alignment.count_linked_pairs(aligned, len(b.tokens)), "linked-pairs")
+    return token_alignment.describe_alignment(aligned, counts, len(a.tokens), len(b.tokens))
 
 
 def document_phrases(spark: SparkSession, root: str) -> DataFrame:

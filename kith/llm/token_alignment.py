@@ -19,14 +19,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kith.llm.byte_bpe import REMEMBERED, REMEMBERED_LENGTH, Encoder, sentencepiece_model
-from kith.llm.columns import append_columns, list_slices
-from kith.session import scratch_path
+from kith.llm.columns import append_columns, even_slices
+from kith.session import write_scratch
 
-ALIGNED = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
+ALIGNED = "tokens long, alignment binary"
+GROUPS = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
 
 #: Pairs of token ids whose counts are sent to every task at once: 16 bytes each.
 PAIRS_AT_ONCE = 4_000_000
@@ -146,8 +149,18 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(first_a, length) + within, np.repeat(first_b, length) + within
 
 
-def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))
+def pack_groups(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> bytes:
+    """The groups of one text as few bytes: a table of lists takes ten times the memory to read back."""
+    values = np.concatenate([[len(a_ids), len(b_ids), len(a_sizes)], a_ids, b_ids, a_sizes, b_sizes]).astype("<i4")
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 4).T)  # the high bytes are nearly all zero
+    return zstandard.compress(planes, 1)
+
+
+def unpack_groups(packed: bytes) -> list[np.ndarray]:
+    """What ``pack_groups`` was given."""
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    values = np.ascontiguousarray(planes.T).view("<i4").ravel()
+    return np.split(values[3:], np.cumsum([*values[:3]]))
 
 
 def align_texts(
@@ -155,10 +168,10 @@ def align_texts(
 ) -> DataFrame:
     """Append both tokenizations of a space and the whole text, and the groups that they share.
 
-    ``a_ids`` and ``b_ids`` are the token ids in order; group ``g`` takes the next ``a_sizes[g]`` and
-    ``b_sizes[g]`` of them. ``a`` comes from ``byte_level_tokens`` and ``b`` from ``piece_tokens``.
-    Texts that are null or empty, or whose tokens spell other bytes than the text (one that holds
-    U+2581, for example), have four empty lists. ``keep`` names the columns carried on, by default all.
+    ``alignment`` holds them packed, for the functions below, and ``tokens`` is the number of tokens of
+    both; ``list_groups`` makes lists of them. ``a`` comes from ``byte_level_tokens`` and ``b`` from
+    ``piece_tokens``. Texts that are null or empty, or whose tokens spell other bytes than the text (one
+    that holds U+2581, for example), have no tokens. ``keep`` names the columns carried on, by default all.
     """
     shared = docs.sparkSession.sparkContext.broadcast((a, b))
 
@@ -185,12 +198,32 @@ def align_texts(
             ends.append(np.cumsum(width[kept[-1]]))
         cuts = [at + 1 for at in common_ends(*ends)]
         groups = np.searchsorted(cuts[0], bounds[0], side="right")
-        sizes = [np.diff(cut, prepend=0) for cut in cuts]
-        return [_lists(ids, at) for ids, at in zip(kept, bounds, strict=True)] + [_lists(s, groups) for s in sizes]
+        flat = [*zip(kept, bounds, strict=True), *((np.diff(cut, prepend=0), groups) for cut in cuts)]
+        packed = [pack_groups(*(x[at[n] : at[n + 1]] for x, at in flat)) for n in range(len(texts))]
+        return [np.diff(bounds[0]) + np.diff(bounds[1]), pa.array(packed, pa.binary())]
 
     return append_columns(docs, ALIGNED, compute, text, keep)
 
 
+def list_groups(aligned: DataFrame) -> DataFrame:
+    """Replace ``tokens`` and ``alignment`` by lists.
+
+    ``a_ids`` and ``b_ids`` are the token ids in order; group ``g`` takes the next ``a_sizes[g]`` and
+    ``b_sizes[g]`` of them.
+    """
+    kept = [c for c in aligned.columns if c not in ("tokens", "alignment")]
+    schema = T.StructType([*aligned.select(*kept).schema, *T.StructType.fromDDL(GROUPS)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in even_slices(batch, batch.column("tokens")):
+                lists = zip(*map(unpack_groups, part.column("alignment").to_pylist()), strict=True)
+                made = [pa.array(list(side), pa.list_(pa.int32())) for side in lists]
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *made], names=schema.names)
+
+    return aligned.mapInArrow(run, schema)
+
+
 class Groups(NamedTuple):
     """The aligned tokens of several texts: flat arrays, and where each text begins in them."""
 
@@ -201,13 +234,11 @@ class Groups(NamedTuple):
 
 
 def _groups(batch: pa.RecordBatch) -> Groups:
-    def flat(name: str) -> tuple[np.ndarray, np.ndarray]:
-        column = batch.column(name)
-        lengths = column.value_lengths().to_numpy(zero_copy_only=False)
-        return column.flatten().to_numpy().astype(np.int64), np.concatenate([[0], np.cumsum(lengths)])
-
-    a, b, a_sizes, b_sizes = [flat(name) for name in ("a_ids", "b_ids", "a_sizes", "b_sizes")]
-    return Groups([a[0], b[0]], [a_sizes[0], b_sizes[0]], [a[1], b[1]], a_sizes[1])
+    rows = [unpack_groups(packed) for packed in batch.column("alignment").to_pylist()]
+    a, b, a_sizes, b_sizes = zip(*rows, strict=True)
+    flat = [np.concatenate(side).astype(np.int64) for side in (a, b, a_sizes, b_sizes)]
+    a_bounds, b_bounds, bounds = (np.cumsum([0, *map(len, side)]) for side in (a, b, a_sizes))
+    return Groups(flat[:2], flat[2:], [a_bounds, b_bounds], bounds)
 
 
 def _without_repeats(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -262,7 +293,7 @@ def count_linked_pairs(aligned: DataFrame, b_tokens: int) -> DataFrame:
 
         found, held = [], 0
         for batch in batches:
-            for part in list_slices(batch, ["a_ids", "b_ids"]):
+            for part in even_slices(batch, batch.column("tokens")):
                 _, pairs, _ = _links(_groups(part), b_tokens)
                 found.append(np.unique(pairs, return_counts=True))
                 held += len(found[-1][0])
@@ -275,63 +306,47 @@ def count_linked_pairs(aligned: DataFrame, b_tokens: int) -> DataFrame:
         if found:
             yield from rows(*added(found))
 
-    counted = aligned.select("a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(run, "a long, b long, documents long")
+    counted = aligned.select("tokens", "alignment").mapInArrow(run, "a long, b long, documents long")
     return counted.groupBy("a", "b").agg(F.sum("documents").alias("documents"))
 
 
-def describe_groups(aligned: DataFrame, keep: list[str]) -> DataFrame:
-    """Append the numbers of tokens, groups and links, and a digest of the groups' ids.
+def _digests(groups: Groups, names: list[bytes]) -> list[str]:
+    """The SHA-256 of every text's groups as ``a1,a2|b1;a3|b2,b3``, or empty without tokens.
 
-    The digest is the SHA-256 of all groups as ``a1,a2|b1;a3|b2,b3``, or empty for a row without tokens.
+    ``names`` holds every id with each of the three marks behind it, and grows as needed.
     """
-    added = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
-    schema = aligned.select(*keep).schema
-    for field in added.split(", "):
-        schema = schema.add(*field.split(" "))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names: dict[int, list[bytes]] = {}
-
-        def digests(groups: Groups) -> list[str]:
-            ends = [np.cumsum(s) for s in groups.sizes]
-            # Token n of one side comes behind the other side's tokens of all earlier groups.
-            place = [
-                np.arange(len(groups.ids[0])) + np.repeat(ends[1] - groups.sizes[1], groups.sizes[0]),
-                np.arange(len(groups.ids[1])) + np.repeat(ends[0], groups.sizes[1]),
-            ]
-            written = np.empty(len(place[0]) + len(place[1]), np.int64)
-            for side in (0, 1):
-                closes = np.zeros(len(groups.ids[side]), np.int64)
-                closes[ends[side] - 1] = side + 1
-                written[place[side]] = groups.ids[side] * 3 + closes
-            top = int(written.max(initial=0)) // 3 + 1
-            if top > len(names.get(0, [])) // 3:
-                names[0] = [b"%d%b" % (n, mark) for n in range(top) for mark in (b",", b"|", b";")]
-            spelled = list(map(names[0].__getitem__, written.tolist()))
-            bounds = (groups.id_bounds[0] + groups.id_bounds[1]).tolist()
-            return [
-                hashlib.sha256(b"".join(spelled[i:j])[:-1]).hexdigest() if j > i else ""
-                for i, j in zip(bounds[:-1], bounds[1:], strict=True)
-            ]
+    ends = [np.cumsum(s) for s in groups.sizes]
+    # Token n of one side comes behind the other side's tokens of all earlier groups.
+    place = [
+        np.arange(len(groups.ids[0])) + np.repeat(ends[1] - groups.sizes[1], groups.sizes[0]),
+        np.arange(len(groups.ids[1])) + np.repeat(ends[0], groups.sizes[1]),
+    ]
+    written = np.empty(len(place[0]) + len(place[1]), np.int64)
+    for side in (0, 1):
+        closes = np.zeros(len(groups.ids[side]), np.int64)
+        closes[ends[side] - 1] = side + 1
+        written[place[side]] = groups.ids[side] * 3 + closes
+    top = int(written.max(initial=0)) // 3 + 1
+    names.extend(b"%d%b" % (n, mark) for n in range(len(names) // 3, top) for mark in (b",", b"|", b";"))
+    spelled = list(map(names.__getitem__, written.tolist()))
+    bounds = (groups.id_bounds[0] + groups.id_bounds[1]).tolist()
+    return [
+        hashlib.sha256(b"".join(spelled[i:j])[:-1]).hexdigest() if j > i else ""
+        for i, j in zip(bounds[:-1], bounds[1:], strict=True)
+    ]
 
-        for batch in batches:
-            for part in list_slices(batch, ["a_ids", "b_ids"]):
-                groups = _groups(part)
-                links = np.concatenate([[0], np.cumsum(groups.sizes[0] * groups.sizes[1])])[groups.bounds]
-                counts = [np.diff(x) for x in (*groups.id_bounds, groups.bounds, links)]
-                columns = [part.column(c) for c in keep] + [pa.array(c, pa.int64()) for c in counts]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(digests(groups), pa.string())], names=schema.names)
 
-    return aligned.mapInArrow(run, schema)
+DESCRIBED = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
-def add_pair_counts(aligned: DataFrame, counts: DataFrame, a_tokens: int, b_tokens: int) -> DataFrame:
-    """Append ``n_best`` and ``count_sum``, which weigh the links of a row by the counts of their pairs.
+def describe_alignment(aligned: DataFrame, counts: DataFrame, a_tokens: int, b_tokens: int) -> DataFrame:
+    """Replace the packed alignment by numbers of tokens, groups and links, the links' weights and a digest.
 
     ``counts`` comes from ``count_linked_pairs`` of the rows to compare with. ``count_sum`` adds up the
     pair's count over all links; ``n_best`` is the number of links whose count is the highest of their
-    first token. Tasks get the counts in parts of at most ``PAIRS_AT_ONCE``, or one token's; when
-    there are several parts, the rows are written and read again between them.
+    first token. The digest is the SHA-256 of all groups as ``a1,a2|b1;a3|b2,b3``, or empty without
+    tokens. Tasks get the counts in parts of at most ``PAIRS_AT_ONCE``, or one token's; when there are
+    several parts, the rows are written and read again between them.
     """
     spark = aligned.sparkSession
     per_token = dict(counts.groupBy("a").count().collect())  # at most one row per token of the vocabulary
@@ -342,34 +357,45 @@ def add_pair_counts(aligned: DataFrame, counts: DataFrame, a_tokens: int, b_toke
             held = 0
         held += per_token[token]
     bounds.append(a_tokens)
+    kept = [c for c in aligned.columns if c not in ("tokens", "alignment")]
+    described = T.StructType([*aligned.select(*kept).schema, *T.StructType.fromDDL(DESCRIBED)])
     zero = F.lit(0).cast("long")
-    rows = aligned.withColumns({"n_best": zero, "count_sum": zero})
-    for n, (low, high) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-        if n:
-            path = scratch_path(spark, "pair-counts")
-            rows.write.parquet(path)
-            rows = spark.read.parquet(path)
+    rows = aligned.withColumns({"_best": zero, "_sum": zero})
+    for low, high in zip(bounds[:-1], bounds[1:], strict=True):
+        if low:
+            rows = write_scratch(rows, "alignment")
         own = counts.where((F.col("a") >= low) & (F.col("a") < high)).toArrow()
         a, b, documents = [own.column(c).to_numpy() for c in ("a", "b", "documents")]
         order = np.argsort(a * b_tokens + b)
         highest = np.zeros(a_tokens, np.int64)
         np.maximum.at(highest, a, documents)
         shared = spark.sparkContext.broadcast(((a * b_tokens + b)[order], documents[order], highest))
+        last = high == a_tokens
 
-        def run(batches: Iterator[pa.RecordBatch], shared=shared, low=low, high=high) -> Iterator[pa.RecordBatch]:
+        def run(
+            batches: Iterator[pa.RecordBatch], shared=shared, low=low, high=high, last=last
+        ) -> Iterator[pa.RecordBatch]:
             pairs, documents, highest = shared.value
+            names: list[bytes] = []
             for batch in batches:
-                for part in list_slices(batch, ["a_ids", "b_ids"]):
-                    text, pair, links = _links(_groups(part), b_tokens)
+                for part in even_slices(batch, batch.column("tokens")):
+                    groups = _groups(part)
+                    text, pair, links = _links(groups, b_tokens)
                     own = (pair >= low * b_tokens) & (pair < high * b_tokens)
                     text, pair, links = text[own], pair[own], links[own]
                     count = documents[np.searchsorted(pairs, pair)]
-                    sums = [links * (count == highest[pair // b_tokens]), links * count]
-                    for name, values in zip(("n_best", "count_sum"), sums, strict=True):
-                        total = part.column(name).to_numpy().copy()
-                        np.add.at(total, text, values)
-                        part = part.set_column(part.schema.get_field_index(name), name, pa.array(total))
-                    yield part
-
-        rows = rows.mapInArrow(run, rows.schema)
+                    sums = [part.column(c).to_numpy().copy() for c in ("_best", "_sum")]
+                    np.add.at(sums[0], text, links * (count == highest[pair // b_tokens]))
+                    np.add.at(sums[1], text, links * count)
+                    if not last:
+                        carried = part.select([*kept, "tokens", "alignment"])
+                        yield pa.RecordBatch.from_arrays([*carried.columns, *map(pa.array, sums)], names=part.schema.names)
+                        continue
+                    total = np.concatenate([[0], np.cumsum(groups.sizes[0] * groups.sizes[1])])[groups.bounds]
+                    numbers = [np.diff(x) for x in (*groups.id_bounds, groups.bounds, total)] + sums
+                    made = [*(pa.array(x, pa.int64()) for x in numbers), pa.array(_digests(groups, names), pa.string())]
+                    yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *made], names=described.names)
+
+        rows = rows.select(*kept, "tokens", "alignment", "_best", "_sum")
+        rows = rows.mapInArrow(run, described if last else rows.schema)
     return rows

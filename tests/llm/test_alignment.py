@@ -63,11 +63,13 @@ def test_alignment_matches_plain_python(spark, vocabularies, monkeypatch, pairs_
 
     docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, A_IDS string")
     aligned = token_alignment.align_texts(docs, *vocabularies, keep=["doc_id"])
+    for row in token_alignment.list_groups(aligned).collect():
+        assert row.a_ids == [i for g in groups[row.doc_id] for i in g[0]]
+        assert list(zip(row.a_sizes, row.b_sizes, strict=True)) == [(len(a), len(b)) for a, b in groups[row.doc_id]]
     sizes = [len(side.tokens) for side in vocabularies]
     counts = token_alignment.count_linked_pairs(aligned, sizes[1])
     assert {(r.a, r.b): r.documents for r in counts.collect()} == dict(documents)
-    weighed = token_alignment.add_pair_counts(aligned, counts, *sizes)
-    got = token_alignment.describe_groups(weighed, ["doc_id", "n_best", "count_sum"]).collect()
+    got = token_alignment.describe_alignment(aligned, counts, *sizes).collect()
     assert len(got) == len(texts)
     for row in got:
         own, links = groups[row.doc_id], linked[row.doc_id]
@@ -79,20 +81,21 @@ def test_alignment_matches_plain_python(spark, vocabularies, monkeypatch, pairs_
         assert row.n_best == sum(n for pair, n in links.items() if documents[pair] == highest[pair[0]])
 
 
-def test_large_groups_are_reduced_to_their_different_tokens(spark, vocabularies, monkeypatch):
-    rows = [(1, [5] * 300 + [6], [7] * 200 + [8], [300, 1], [200, 1])]
+def test_large_groups_are_reduced_to_their_different_tokens(spark):
+    sides = [5] * 300 + [6], [7] * 200 + [8], [300, 1], [200, 1]
+    rows = [(1, 502, token_alignment.pack_groups(*map(np.array, sides)))]
     aligned = spark.createDataFrame(rows, "doc_id long, " + token_alignment.ALIGNED)
     counts = token_alignment.count_linked_pairs(aligned, 10)
     assert sorted(map(tuple, counts.collect())) == [(5, 7, 1), (6, 8, 1)]
-    weighed = token_alignment.add_pair_counts(aligned, counts, 10, 10).first()
-    assert (weighed.n_best, weighed.count_sum) == (60_001, 60_001)
+    described = token_alignment.describe_alignment(aligned, counts, 10, 10).first()
+    assert (described.n_best, described.count_sum) == (60_001, 60_001)
 
 
 def test_an_empty_table_gives_an_empty_table(spark, vocabularies):
     docs = spark.createDataFrame([], "doc_id long, text string")
     aligned = token_alignment.align_texts(docs, *vocabularies)
     counts = token_alignment.count_linked_pairs(aligned, 10)
-    assert token_alignment.add_pair_counts(aligned, counts, 10, 10).count() == counts.count() == 0
+    assert token_alignment.describe_alignment(aligned, counts, 10, 10).count() == counts.count() == 0
 
 
 @settings(max_examples=200, deadline=None)
