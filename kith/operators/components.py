@@ -5,20 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kith.session import checkpoint_root
+from kith.operators.joins import join_skewed
+from kith.session import write_scratch
 
 
-def _stars(edges: DataFrame) -> DataFrame:
+def _stars(edges: DataFrame, count: int) -> DataFrame:
     """Link every node's larger neighbours to its least neighbour, itself included."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    joined = join_skewed(both, least, "a", 2 * count)
+    return joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
-def _small_stars(edges: DataFrame) -> DataFrame:
+def _small_stars(edges: DataFrame, count: int) -> DataFrame:
     """Link every node and its smaller neighbours to the least of these."""
     least = edges.groupBy("a").agg(F.min("b").alias("least"))
-    moved = edges.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    moved = join_skewed(edges, least, "a", count).where("b > least")
+    moved = moved.select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
 
 
@@ -27,15 +30,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of one orderable type. Loops, repeats and null ends are ignored, so a
     node with nothing but a loop has no row. The number of steps grows with the logarithm of the
-    largest component; each step shuffles the edges and writes them to the checkpoint folder, and
-    sums are made before a shuffle, so a node with very many edges is no burden to one task.
+    largest component. Each step writes the edges to a scratch table, which cuts the lineage. The edges
+    of a node with very many stay where they are: only its least neighbour is sent to them.
     """
-    checkpoint_root(edges.sparkSession)
     first, second = edges.columns
     edges = edges.select(
         F.greatest(first, second).alias("a"), F.least(first, second).alias("b")
-    ).where(f"`{first}` is not null and `{second}` is not null").where("a > b").distinct().checkpoint()
-    before = None
+    ).where(f"`{first}` is not null and `{second}` is not null").where("a > b").distinct()
+    edges, before = write_scratch(edges, "edges"), None
     while True:
         now = edges.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("hash")).first()
         if now == before or not now.n:
@@ -43,4 +45,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )
         before = now
-        edges = _small_stars(_stars(edges)).checkpoint()
+        stars = write_scratch(_stars(edges, now.n).distinct(), "edges")
+        edges = write_scratch(_small_stars(stars, now.n), "edges")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kith.operators import graph
+from kith.operators import graph, network
 from kith.sources import sinks
 from kith.sources.tables import read_table
 from kith.session import scratch_path
@@ -122,3 +122,24 @@ def recommendations_by_degree(spark: SparkSession, root: str) -> DataFrame:
 def recommendation_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Per user, recommendations on the graph as listed against the symmetric graph's."""
     return graph.recommendation_overlap(_lists(spark, root))
+
+
+def friend_components(spark: SparkSession, root: str) -> DataFrame:
+    """The separate circle of every user, which recommendations never lead out of."""
+    return network.friend_components(_lists(spark, root))
+
+
+def user_influence(spark: SparkSession, root: str) -> DataFrame:
+    """How much each user is listed by influential users: whom to suggest where mutual friends are missing."""
+    return network.user_influence(_lists(spark, root))
+
+
+def friend_triangles(spark: SparkSession, root: str) -> DataFrame:
+    """Per user, how many pairs of its friends are friends: closed circles leave few new people to recommend."""
+    return network.friend_triangles(_lists(spark, root))
+
+
+def recommendation_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Every recommendation with the mutual friends behind it."""
+    lists = _lists(spark, root)
+    return network.recommendation_reasons(lists, top_k_candidates(spark, root))
