@@ -4,7 +4,8 @@
 quarantine of malformed lines, the clean friend lists and the recommendation lines under
 ``--output``. ``wordcount`` reads book files and writes per-dataset word counts under
 ``--output``, as a table or as text lines in one of the engines' formats. ``compare`` reads logs of
-timed runs and writes the report that sets the engines side by side per dataset.
+timed runs and writes the report that sets the engines side by side per dataset. ``scaling`` fits the
+engines' run times to the size of the books.
 """
 
 from __future__ import annotations
@@ -39,6 +40,11 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
     jobs.run_engine_benchmark_report(spark.read.schema(RUN_LOG).parquet(*args.inputs), args.output)
 
 
+def _scaling(spark: SparkSession, args: argparse.Namespace) -> None:
+    run_log = spark.read.schema(RUN_LOG).parquet(*args.inputs)
+    jobs.run_engine_scaling(run_log, corpus.read_corpus(spark, args.books), args.output)
+
+
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="kith", description=__doc__.split("\n\n")[0])
     commands = p.add_subparsers(dest="command", required=True)
@@ -60,6 +66,11 @@ def parser() -> argparse.ArgumentParser:
     compare.add_argument("inputs", nargs="+", help="run logs as parquet files or folders")
     compare.add_argument("--output", required=True, help="output folder (parquet), replaced on rerun")
     compare.set_defaults(run=_compare)
+    scaling = commands.add_parser("scaling", help="fit engines' run times to input size and find where they break even")
+    scaling.add_argument("inputs", nargs="+", help="run logs as parquet files or folders")
+    scaling.add_argument("--books", nargs="+", required=True, help="the book files or folders that the runs counted")
+    scaling.add_argument("--output", required=True, help="output folder (parquet), replaced on rerun")
+    scaling.set_defaults(run=_scaling)
     return p
 
 

@@ -645,3 +645,49 @@ def recommendation_overlap(
         F.size(F.array_intersect("_l", "_s")).alias("common"),
         (F.col("_l") == F.col("_s")).alias("same"),
     )
+
+
+def friend_list_faults(lists: DataFrame) -> DataFrame:
+    """Owners whose lists distort scores: ``(user_id, list_rows, repeated_entries, self_links, one_way_links)``.
+
+    Reports every owner with several lists, an id repeated in a list, itself in a list, or a listed user
+    whose own lists don't name the owner (also one without a list). A link and its answer have the same two
+    ids, so one aggregate over both directions finds the unanswered ones.
+    """
+    none = F.lit(0).cast("bigint")
+    own = lists.select(
+        "user_id",
+        F.lit(1).cast("bigint").alias("list_rows"),
+        (F.size("friends") - F.size(F.array_distinct("friends"))).cast("bigint").alias("repeated_entries"),
+        F.size(F.filter("friends", lambda f: f == F.col("user_id"))).cast("bigint").alias("self_links"),
+        none.alias("one_way_links"),
+    )
+    links = lists.select("user_id", F.explode("friends").alias("friend")).where("user_id != friend")
+    both = links.groupBy(F.least("user_id", "friend"), F.greatest("user_id", "friend")).agg(
+        F.min("user_id").alias("user_id"), F.max("user_id").alias("other")
+    )
+    one_way = both.where("user_id = other").select(
+        "user_id", *[none.alias(c) for c in own.columns[1:4]], F.lit(1).cast("bigint").alias("one_way_links")
+    )
+    found = own.unionByName(one_way).groupBy("user_id").agg(*[F.sum(c).alias(c) for c in own.columns[1:]])
+    return found.where("list_rows > 1 or repeated_entries > 0 or self_links > 0 or one_way_links > 0")
+
+
+def request_coverage_by_day(
+    lists: DataFrame, requests: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE
+) -> DataFrame:
+    """How lookup requests fared per UTC day: ``(day, requests, broken, answered, empty)``.
+
+    A request delivered twice counts once. Requests are added up per day and user before they meet the
+    recommendations, so a user asked for very often makes a row per day.
+    """
+    day = F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("requested_at").cast("timestamp_ntz")))
+    asked = requests.dropDuplicates(["request_id"]).groupBy(day.alias("day"), "user_id").agg(F.count("*").alias("n"))
+    served = recommend_for_users(lists, requests, 1, block_size=block_size).select("user_id", F.lit(True).alias("served"))
+    asked = asked.join(served, "user_id", "left")
+    state = F.when(F.col("user_id").isNull(), "broken").when(F.col("served"), "answered").otherwise("empty")
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(F.when(state == name, F.col("n"))), F.lit(0)).alias(name)
+
+    return asked.groupBy("day").agg(F.sum("n").alias("requests"), total("broken"), total("answered"), total("empty"))

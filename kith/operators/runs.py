@@ -206,3 +206,37 @@ def engine_run_outliers(run_log: DataFrame, factor: float = 3.0, accuracy: int =
         F.try_divide(F.col("elapsed_ms"), F.col("median_ms")).alias("ratio"),
         "exit_code",
     )
+
+
+def engine_scaling(run_log: DataFrame, sizes: DataFrame) -> DataFrame:
+    """For every two engines, the lines that their run times follow and the input size where these cross.
+
+    ``sizes`` is ``(dataset, tokens)``. A line ``fixed_ms + per_thousand_ms * tokens / 1000`` is fitted by least
+    squares to an engine's mean time on each sized dataset; an engine with fewer than two different
+    sizes has none. ``break_even_tokens`` is null unless the lines cross above 0, and ``faster_beyond``
+    names the engine with the smaller slope, null if the slopes are equal.
+    """
+    thousands = F.col("tokens") / 1000
+    points = mean_run_time(run_log).join(sizes.select("dataset", thousands.alias("size")), "dataset")
+    fitted = F.count_distinct("size") > 1
+    lines = points.groupBy("engine").agg(
+        F.when(fitted, F.regr_intercept("mean_ms", "size")).alias("fixed"),
+        F.when(fitted, F.regr_slope("mean_ms", "size")).alias("slope"),
+    )
+    # One row for all engines, of which there are a handful, gives every pair without a join.
+    ordered = lines.agg(F.array_sort(F.collect_list(F.struct("engine", "fixed", "slope"))).alias("lines"))
+    first = ordered.select("lines", F.posexplode("lines").alias("at", "a"))
+    pairs = first.select("a", F.explode(F.slice("lines", F.col("at") + 2, F.size("lines"))).alias("b"))
+    crossing = F.try_divide(F.col("b.fixed") - F.col("a.fixed"), F.col("a.slope") - F.col("b.slope")) * 1000
+    return pairs.select(
+        F.col("a.engine").alias("engine_a"),
+        F.col("b.engine").alias("engine_b"),
+        F.col("a.fixed").alias("a_fixed_ms"),
+        F.col("a.slope").alias("a_per_thousand_ms"),
+        F.col("b.fixed").alias("b_fixed_ms"),
+        F.col("b.slope").alias("b_per_thousand_ms"),
+        F.when(crossing > 0, crossing).alias("break_even_tokens"),
+        F.when(F.col("a.slope") < F.col("b.slope"), F.col("a.engine"))
+        .when(F.col("a.slope") > F.col("b.slope"), F.col("b.engine"))
+        .alias("faster_beyond"),
+    )

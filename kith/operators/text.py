@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kith.functions.tokens import MODES, tokens
+from kith.session import write_scratch
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -152,3 +153,20 @@ def approx_top_words_by_dataset(lines: DataFrame, mode: str = "space", k: int =
     """
     top = top_words_by_dataset(lines, mode, k)
     return top.select("dataset", "word", F.col("n").cast("double").alias("n_est"))
+
+
+def characteristic_words(counts: DataFrame, k: int = 10) -> DataFrame:
+    """Per dataset, the ``k`` words that set it apart: ``(dataset, rank, word, n, datasets, score)``.
+
+    ``counts`` comes from ``word_count_by_dataset``. A word's score is its count times the logarithm of the
+    share of datasets that hold it, inverted and rounded to 6 decimals, so a word found in every dataset
+    scores 0 and is left out. Equal scores are ordered by the word's code points.
+    """
+    counts = write_scratch(counts, "word-counts")
+    total = counts.select("dataset").distinct().count()
+    spread = counts.groupBy("word").agg(F.count("*").alias("datasets"))
+    score = F.round(F.col("n") * F.log(F.lit(float(total)) / F.col("datasets")), 6)
+    scored = counts.join(spread, "word").withColumn("score", score).where("score > 0")
+    order = Window.partitionBy("dataset").orderBy(F.desc("score"), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("dataset", "rank", "word", "n", "datasets", "score")

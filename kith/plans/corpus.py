@@ -31,3 +31,8 @@ def book_file_checks(spark: SparkSession, root: str) -> DataFrame:
 def superseded_downloads(spark: SparkSession, root: str) -> DataFrame:
     """Downloads that are not their dataset's latest, with copies and size, for a clean-up job."""
     return corpus.superseded_downloads(_files(spark, root))
+
+
+def book_download_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Lines added and removed by each repeated download of a book."""
+    return corpus.download_changes(read_table(spark, root, "book_files"))

@@ -143,3 +143,13 @@ def recommendation_reasons(spark: SparkSession, root: str) -> DataFrame:
     """Every recommendation with the mutual friends behind it."""
     lists = _lists(spark, root)
     return network.recommendation_reasons(lists, top_k_candidates(spark, root))
+
+
+def friend_list_faults(spark: SparkSession, root: str) -> DataFrame:
+    """Owners whose lists distort scores, with the kinds and numbers of their faults."""
+    return graph.friend_list_faults(_lists(spark, root))
+
+
+def request_coverage_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, how many lookup requests were broken, answered or went away empty-handed."""
+    return graph.request_coverage_by_day(_lists(spark, root), read_table(spark, root, "lookup_requests"))

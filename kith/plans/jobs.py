@@ -88,6 +88,17 @@ def engine_benchmark_report_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def run_engine_scaling(run_log: DataFrame, lines: DataFrame, output: str) -> DataFrame:
+    """Write how each engine's run time grows with the input, and where engines break even (replaced on rerun)."""
+    runs.engine_scaling(run_log, text.dataset_sizes(lines)).write.mode("overwrite").parquet(output)
+    return run_log.sparkSession.read.parquet(output)
+
+
+def engine_scaling_job(spark: SparkSession, root: str) -> DataFrame:
+    run_log, lines = (read_table(spark, root, name) for name in ("run_log", "book_lines"))
+    return run_engine_scaling(run_log, lines, scratch_path(spark, "engine-scaling"))
+
+
 # Word counts.
 
 

@@ -72,3 +72,8 @@ def write_counts_aligned(spark: SparkSession, root: str) -> DataFrame:
     """Write ``uniq -c`` style lines per dataset to a fresh folder; returns ``(dataset, position, line)``."""
     counts = text.word_count_by_dataset(_lines(spark, root), "space")
     return sinks.write_word_counts(counts, scratch_path(spark, "counts-aligned"), "aligned")
+
+
+def characteristic_words_by_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """The ten words of each book that set it apart from the others."""
+    return text.characteristic_words(text.word_count_by_dataset(_lines(spark, root), "unicode_ws"))

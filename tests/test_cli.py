@@ -5,6 +5,8 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
+
 from kith import cli
 from kith.operators import runs
 from kith.plans import jobs
@@ -58,3 +60,24 @@ def test_compare_command(spark, scratch_dir):
     cli.main(["compare", path, "--output", out])
     got = spark.read.parquet(out).collect()
     assert len(got) == 1 and got == runs.engine_benchmark_report(log).collect()
+
+
+def test_scaling_command(spark, scratch_dir):
+    """Made-up runs: hadoop takes 900 ms and 100 ms a token, spark 100 ms and 300 ms a token: even at 4 tokens."""
+    sizes = {"a.txt": 2, "b.txt": 5, "c.txt": 9}
+    books = os.path.join(scratch_dir, "books")
+    os.makedirs(books)
+    for name, size in sizes.items():
+        write(os.path.join(books, name), b" ".join([b"x"] * size))
+    times = [(d, "hadoop", 900 + 100 * n) for d, n in sizes.items()] + [(d, "spark", 100 + 300 * n) for d, n in sizes.items()]
+    times += [("a.txt", "linux", 50), ("gone.txt", "other", 7)]
+    made = [(i, d, engine, 1, "h", None, ms, 0, None, "") for i, (d, engine, ms) in enumerate(times)]
+    log, out = os.path.join(scratch_dir, "runs"), os.path.join(scratch_dir, "report")
+    spark.createDataFrame(made + made[:2], RUN_LOG).write.parquet(log)
+    for _ in range(2):
+        cli.main(["scaling", log, "--books", books, "--output", out])
+    got = {(r.engine_a, r.engine_b): tuple(r)[2:] for r in spark.read.parquet(out).collect()}
+    assert set(got) == {("hadoop", "linux"), ("hadoop", "spark"), ("linux", "spark")}
+    assert got["hadoop", "spark"][:5] == pytest.approx((900, 100_000, 100, 300_000, 4))
+    assert got["hadoop", "spark"][5] == "hadoop"
+    assert got["linux", "spark"][:2] == (None, None) and got["linux", "spark"][4:] == (None, None)

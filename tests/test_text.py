@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -237,3 +238,22 @@ def test_split_files_give_the_same_lines(spark, scratch_dir):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 5])
+def test_a_division_may_fall_anywhere(spark, scratch_dir, size):
+    """Splits of a few bytes begin inside the byte-order mark, inside characters and between CR and LF."""
+    content = "\ufeffé\r\n\r\n漢字\r\r\nend\n\n\rx😀".encode() + b"\xe9\r"
+    files = {"a.txt": content, "mark.txt": b"\xef\xbb\xbf", "cr.txt": b"\r"}
+    for name, data in files.items():
+        with open(os.path.join(scratch_dir, name), "wb") as out:
+            out.write(data)
+    whole = spark.createDataFrame([(n, bytearray(d)) for n, d in files.items()], "dataset string, content binary")
+    expected = sorted(map(tuple, corpus.scan_text_lines(whole, keys=("dataset",)).collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        assert sorted(map(tuple, corpus.read_corpus(spark, scratch_dir).collect())) == expected
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
