@@ -53,8 +53,11 @@ def append_columns(
     added = T.StructType.fromDDL(results)
     names = {f.name.lower() for f in added}
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in names]
-    own = "text" + "_" * max(map(len, docs.columns))  # longer than every carried name, so it equals none
-    source = docs.select(*kept, docs[text].cast("string").alias(own))
+    if text in kept and docs.schema[text].dataType == T.StringType():
+        own, source = text, docs.select(*kept)  # a carried text is sent to Python once
+    else:
+        own = "text" + "_" * max(map(len, docs.columns))  # longer than every carried name, so it equals none
+        source = docs.select(*kept, docs[text].cast("string").alias(own))
     schema = T.StructType([docs.schema[c] for c in kept] + list(added))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,12 +18,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kith.session import checkpoint_root, shuffle_partitions
+from kith.session import checkpoint_root
 
 #: Places on the ring that a key can hash to.
 PLACES = 1 << 16
 VIRTUAL_NODES = 64
 
+#: Tasks that may number the rows of one arc; the hash of a row tells its task.
+PARTS = 256
+
 
 class Arc(NamedTuple):
     """The places from ``first`` to ``last``, which belong to one virtual node of ``shard``."""
@@ -95,7 +98,8 @@ def assign_shards(
     ``slot`` (the row's number in its shard, from 0 without gaps) and ``home_shard`` (where its key hashes to).
 
     Null texts count as empty. Null keys share one place on the ring, as equal keys do; the bound
-    spreads them when they are many. Rows that are equal in all these columns may swap slots.
+    spreads them when they are many. Rows that are equal in all these columns may swap slots; otherwise
+    the result depends on the rows alone, not on how the table is partitioned.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -104,13 +108,13 @@ def assign_shards(
         spark, [a._asdict() for a in arcs], "arc: int, first: int, last: int, shard: int"
     ).select("arc", F.col("shard").alias("home_shard"), F.explode(F.sequence("first", "last")).alias("place"))
     text_or_empty = F.coalesce(F.col(text).cast("string"), F.lit(""))
+    part = F.pmod(F.xxhash64(F.col(key), "size", "text_crc32"), F.lit(PARTS)).cast("int").alias("part")
     rows = docs.select(
         F.col(key),
         (F.octet_length(text_or_empty) + 16).cast("long").alias("size"),
         F.crc32(text_or_empty).alias("text_crc32"),
         F.pmod(F.xxhash64(F.col(key)), F.lit(PLACES)).cast("int").alias("place"),
-        F.pmod(F.spark_partition_id(), F.lit(shuffle_partitions(spark))).alias("part"),
-    )
+    ).select("*", part)
     rows = rows.join(F.broadcast(places), "place").drop("place").checkpoint()
 
     cells = rows.groupBy("arc", "part").agg(F.count("*").alias("rows"))

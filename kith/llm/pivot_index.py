@@ -23,7 +23,9 @@ from kith.session import checkpoint_root
 
 #: Pivots per square root of the number of vectors: lists then grow with that root too.
 PIVOTS = 2.0
-NEAREST = 8
+#: With 16 of them and 3 shared, pairs at cosine 0.9 meet nearly always, however many pivots there are;
+#: with 8, one in four would be missed among 10 million vectors.
+NEAREST = 16
 SHARED = 3
 
 #: Vectors of one list that a task compares at once.
@@ -37,6 +39,15 @@ def _unit(vectors: pa.Array) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
+def nearest_pivots(unit: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The indices of the ``NEAREST`` pivots of every vector, the closest first."""
+    far = -(unit @ pivots.T)
+    count = min(NEAREST, len(pivots))
+    near = np.argpartition(far, count - 1, axis=1)[:, :count]
+    order = np.lexsort((near, np.take_along_axis(far, near, axis=1)), axis=1)
+    return np.take_along_axis(near, order, axis=1).astype(np.int32)
+
+
 def _links(table: pa.Table, cosine: float) -> pa.Table:
     """Links between the vectors of one list: per vector the linked ones and the least of its group."""
     table = table.combine_chunks()
@@ -77,7 +88,8 @@ def near_duplicate_vectors(
 
     Equal vectors count as one in the index and are linked with each other. Vectors that are null,
     empty, zero, or hold null or non-finite components link with nothing, nor do vectors of
-    different lengths. Rows that share a key are vectors of their own. A null key orders last.
+    different lengths. Rows that share a key are vectors of their own. A null key orders last. An empty
+    table gives an empty table.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
@@ -99,8 +111,7 @@ def near_duplicate_vectors(
         def describe(batches: Iterator[pa.RecordBatch], pivots=pivots) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in (batch.slice(i, 1024) for i in range(0, batch.num_rows, 1024)):
-                    order = np.argsort(-(_unit(part.column("vector")) @ pivots.value.T), axis=1, kind="stable")
-                    near = order[:, :NEAREST].astype(np.int32)
+                    near = nearest_pivots(_unit(part.column("vector")), pivots.value)
                     lists = pa.array(list(near), pa.list_(pa.int32()))
                     yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*part.schema.names, "near"])
 

@@ -37,9 +37,13 @@ def remainder(divisor: int) -> Column:
 
 
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Training sequences of 4,096 words from all documents, copies apart and sources mixed."""
-    documents = packing.measure_texts(_table(spark, root, "documents"), keep=["doc_id", "source"])
-    return packing.pack_texts(documents)
+    """Training sequences of 4,096 words from all documents, near copies apart and sources mixed."""
+    name = F.xxhash64("doc_id", F.coalesce(F.col("text"), F.lit(""))).alias("name")
+    documents = _table(spark, root, "documents").select("doc_id", "source", "text", name)
+    groups = shingle_join.join_similar_texts(documents.select("name", "text"), key="name")
+    clusters = groups.select("name", F.col("component_id").alias("cluster")).dropDuplicates(["name"])
+    measured = packing.measure_texts(documents, keep=["doc_id", "source", "name"]).drop("cluster")
+    return packing.pack_texts(measured.join(clusters, "name"))
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -34,6 +34,9 @@ GROUPS = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<
 #: Pairs of token ids whose counts are sent to every task at once: 16 bytes each.
 PAIRS_AT_ONCE = 4_000_000
 
+#: Ends that are compared at the start of a one-to-one stretch; from there on the number doubles.
+FIRST_STEP = 8
+
 #: A group with more links than this is first reduced to its different tokens.
 GROUP_LINKS = 1 << 12
 
@@ -117,23 +120,32 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where two ascending arrays with the same last value agree: the indices in each, in order."""
     raw_a, raw_b = a.astype(np.int64).tobytes(), b.astype(np.int64).tobytes()
     list_a, list_b = a.tolist(), b.tolist()
-    runs = []
+    begins, shifts, stops = [], [], []
     i = j = 0
-    while i < len(a) and j < len(b):
-        start, shift, step = i, j - i, 1
-        last = min(len(a), len(b) - shift)
-        while i + step <= last and raw_a[8 * i : 8 * (i + step)] == raw_b[8 * (i + shift) : 8 * (i + shift + step)]:
-            i += step
-            step *= 2
-        while step > 1:
-            step //= 2
-            if i + step <= last and raw_a[8 * i : 8 * (i + step)] == raw_b[8 * (i + shift) : 8 * (i + shift + step)]:
+    while i < len(list_a):
+        start, shift = i, j - i
+        # Most stretches are short: their first ends are compared one by one. All ends before the last
+        # value are smaller in both arrays, so neither index can leave its array before they agree there.
+        while list_a[i] == list_b[i + shift]:
+            i += 1
+            if i - start == FIRST_STEP or i == len(list_a):
+                break
+        if i - start == FIRST_STEP:
+            last, step = min(len(a), len(b) - shift), FIRST_STEP
+            while i + step <= last and raw_a[8 * i : 8 * (i + step)] == raw_b[8 * (i + shift) : 8 * (i + shift + step)]:
                 i += step
+                step *= 2
+            while step > 1:
+                step //= 2
+                if i + step <= last and raw_a[8 * i : 8 * (i + step)] == raw_b[8 * (i + shift) : 8 * (i + shift + step)]:
+                    i += step
         if i > start:
-            runs.append((start, start + shift, i - start))
+            begins.append(start)
+            shifts.append(shift)
+            stops.append(i)
+            if i == len(list_a):
+                break
         j = i + shift
-        if i == len(a):
-            break
         at_a, at_b = list_a[i], list_b[j]
         while at_a != at_b:
             if at_a < at_b:
@@ -142,11 +154,9 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             else:
                 j += 1
                 at_b = list_b[j]
-    if not runs:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    first_a, first_b, length = np.array(runs).T
-    within = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-    return np.repeat(first_a, length) + within, np.repeat(first_b, length) + within
+    first, length = np.array(begins, np.int64), np.array(stops, np.int64) - np.array(begins, np.int64)
+    common = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length - first, length)
+    return common, common + np.repeat(np.array(shifts, np.int64), length)
 
 
 def pack_groups(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> bytes:

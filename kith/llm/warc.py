@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-MAGIC = b"WARC/1.0\r\n"
+#: What a record begins with; the rest of its first line is the minor version.
+MAGIC = b"WARC/1."
+_VERSIONS = (b"0\r\n", b"1\r\n")
 _END = b"\r\n\r\n"
 _LENGTH = re.compile(rb"(?:^|\r\n)content-length:[ \t]*(\d+)[ \t]*(?:\r\n|$)", re.IGNORECASE)
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -54,16 +56,19 @@ def write_warc(pages: DataFrame, path: str, least_bytes: int = 0, compression: s
     def field(name: str, value: Column) -> Column:
         return F.coalesce(F.concat(F.lit(f"{name}: "), F.regexp_replace(value.cast("string"), r"[\r\n]+", " "), F.lit("\r\n")), F.lit(""))
 
+    profile = F.lit("http://netpreserve.org/warc/1.0/revisit/identical-payload-digest")
     header = [
         F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response"), F.lit("\r\n"),
         field("WARC-Record-ID", F.concat(F.lit("<urn:page:"), "page_id", F.lit(">"))),
+        field("WARC-Date", F.date_format(F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        field("WARC-Profile", F.when(revisit, profile)),
         field("WARC-Target-URI", F.col("url")),
         field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         field("WARC-Payload-Length", F.col("size")),
         field("WARC-Refers-To", F.when(revisit, F.concat(F.lit("<urn:page:"), "original", F.lit(">")))),
         field("Content-Length", F.octet_length(body)),
     ]
-    record = F.concat(F.lit(MAGIC.decode()), *header, F.lit("\r\n"), body, F.lit("\r\n\r"))
+    record = F.concat(F.lit("WARC/1.0\r\n"), *header, F.lit("\r\n"), body, F.lit("\r\n\r"))
     rows.select(record.alias("value")).write.option("lineSep", "\n").option("compression", compression).text(path)
 
 
@@ -82,7 +87,7 @@ class _Split:
 
 def _head(piece: bytes) -> tuple[int, int] | None:
     """Where the payload begins in a piece and its length; None if this is no record's head."""
-    end = piece.find(_END)
+    end = piece.find(_END) if piece.startswith(_VERSIONS) else -1
     found = _LENGTH.search(piece, 0, end + 2) if end >= 0 else None
     return (end + len(_END), int(found[1])) if found else None
 
@@ -160,7 +165,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Records of all archives in ``path``: ``file``, ``offset`` (in the uncompressed file), ``header``
     (its fields as text) and ``payload``.
 
-    Plain archives are read in splits, compressed ones by a task each. Whatever no chain of records
+    Versions 1.0 and 1.1 are read. Plain archives are read in splits, compressed ones by a task each. Whatever no chain of records
     reaches from the start of its file is no record. A folder without records gives an empty table.
     """
     text = spark.read.option("lineSep", MAGIC.decode()).text(path)
@@ -189,7 +194,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
             if start == wanted and (head := _head(piece)):
                 if held:
                     yield _row(*held)
-                header, length = piece[: head[0] - len(_END)], head[1]
+                header, length = piece[len(_VERSIONS[0]) : head[0] - len(_END)], head[1]
                 held = [split.file, start, header, [piece[head[0] :]], length]
                 wanted, inside = start + len(MAGIC) + sum(head) + len(_END), False
             elif held:

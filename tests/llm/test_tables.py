@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from kith.llm import hash_ring, packing, pivot_index, shingle_join
+from kith.llm import hash_ring, packing, pivot_index, queries, shingle_join
 from kith.operators.components import connected_components
 
 
@@ -79,6 +79,27 @@ def test_near_vectors_match_brute_force(spark):
     assert found.sum() >= 0.95 * true.sum()
 
 
+def test_close_vectors_share_pivots_however_many_there_are():
+    """Pairs at cosine 0.9 among as many pivots as 4 million vectors get."""
+    rng = np.random.default_rng(9)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    pivots, first = unit(rng.normal(size=(4000, 64))), unit(rng.normal(size=(1000, 64)))
+    other = rng.normal(size=first.shape)
+    other = unit(other - (other * first).sum(1, keepdims=True) * first)
+    near = [pivot_index.nearest_pivots(x, pivots) for x in (first, 0.9 * first + np.sqrt(0.19) * other)]
+    assert np.mean([len(np.intersect1d(a, b)) >= pivot_index.SHARED for a, b in zip(*near, strict=True)]) >= 0.95
+
+
+def test_near_vectors_of_an_empty_table(spark):
+    assert pivot_index.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_shards_depend_on_the_rows_alone(spark):
+    docs = spark.createDataFrame([(i % 900, f"text {i}") for i in range(1000)], "doc_id long, text string")
+    first, second = (hash_ring.assign_shards(docs.repartition(n), 7) for n in (3, 11))
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
+
+
 @pytest.mark.parametrize("rows", [0, 7, 997])
 def test_shards_are_balanced_and_gapless(spark, rows):
     data = [(None if i % 3 == 0 else i, "é" * (i % 5) if i % 7 else None) for i in range(rows)]
@@ -108,6 +129,26 @@ def test_best_fit_takes_the_tightest_compatible_bin():
     assert bins.place(2, 1, 0) == (2, 0)  # bin 0 has too little room
 
 
+def test_no_sequence_holds_two_near_copies(spark, scratch_dir):
+    """Texts of 200 made-up words with one word changed are near copies, which the packed table keeps apart."""
+    words = [f"w{i}" for i in range(2000)]
+    texts = [" ".join(["changed" if k == edit else w for k, w in enumerate(words[at : at + 200])]) for at in range(0, 2000, 200) for edit in range(5)]
+    docs = spark.createDataFrame([(i, t, f"s{i % 3}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    got = queries.pack_documents(spark, scratch_dir).collect()
+    assert sorted(r.doc_id for r in got) == list(range(50))
+    held = [(r.bin, r.doc_id // 5) for r in got]
+    assert len(set(held)) == len(held)
+
+
+def test_no_source_takes_more_than_its_share_of_a_bin():
+    """Pieces of one source fill at most half of a bin before it is closed to that source."""
+    bins = packing.Bins(10, 0.5)
+    placed = [bins.place(3, 0, 1)[0] for _ in range(4)]
+    assert placed == [0, 0, 1, 1]  # a third piece would fit, but the source has reached its share
+    assert bins.place(3, 0, 2) in [(0, 6), (1, 6)]
+
+
 def test_packing_is_whole_and_without_conflicts(spark):
     rng = random.Random(2)
     rows = [(i, "hot" if i % 3 else f"s{i % 7}", i if i % 5 else 0, rng.choice([0, 1, 5, 20, 64, 130, 333])) for i in range(600)]

@@ -7,6 +7,7 @@ import collections
 import hashlib
 import os
 import re
+from collections import defaultdict
 
 import pytest
 import tiktoken
@@ -146,10 +147,11 @@ def test_code_length_is_that_of_the_context_tree(spark):
 
 def test_licenses_are_found_and_nothing_else(spark):
     filler = " ".join(f"w{i}" for i in range(300))
-    bsd = license_scan.NOTICES["BSD-3-Clause"]
+    notice = {name: text for name, _, text in license_scan.NOTICES if name in ("GPL-3.0", "BSD-3-Clause") and len(text) < 150}
+    bsd = notice["BSD-3-Clause"]
     rows = [
         (1, f"{filler} Released under the MIT License. {filler}"), (2, f"{filler}\n{bsd.upper()}\n{filler}"), (3, filler),
-        (4, "released under the"), (5, None), (6, ""), (7, license_scan.NOTICES["GPL-3.0"]),
+        (4, "released under the"), (5, None), (6, ""), (7, notice["GPL-3.0"]),
         (8, f"{filler} {bsd.replace('forms', 'shapes')} {filler}"), (1, "Released, under the: MIT license"),
     ]
     found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), license_scan.notices(spark))
@@ -159,6 +161,40 @@ def test_licenses_are_found_and_nothing_else(spark):
     assert got == [(1, "MIT"), (2, "BSD-3-Clause"), (7, "GPL-3.0"), *near]
 
 
+def test_license_headers_match_containment_by_brute_force(spark):
+    """Every wording, whole and with small edits, in lines of comment; against shingle sets in plain Python."""
+    words = lambda text: re.findall(r"[a-z0-9]+", text.lower())
+    shingles = lambda text: [tuple(words(text)[i : i + 5]) for i in range(len(words(text)) - 4)]
+    filler = " ".join(f"w{i}" for i in range(60))
+    rows = []
+    for _, _, text in license_scan.NOTICES:
+        lines = "\n # ".join(text.split(" "))
+        rows += [f"{filler}\n # {lines}\n{filler}", f"{filler} {text.replace('the', 'this', 1)} {filler}", f"{text} x {filler}"]
+    got = defaultdict(set)
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    for r in license_scan.scan_licenses(docs, license_scan.notices(spark)).collect():
+        got[r.doc_id].add(r.license)
+    for n, text in enumerate(rows):
+        best = defaultdict(dict)
+        for name, family, notice in license_scan.NOTICES:
+            wanted = set(shingles(notice))
+            share = len(wanted & set(shingles(text))) / len(wanted)
+            best[family][name] = max(share, best[family].get(name, 0))
+        expected = {
+            name for own in best.values() for name, share in own.items() if share >= 0.8 and share == max(own.values())
+        }
+        assert got[n] == expected, text
+        assert n % 3 or license_scan.NOTICES[n // 3][0] in expected
+
+
+def test_archives_of_version_1_1_are_read(spark, scratch_dir):
+    """A made-up record as other writers make them."""
+    with open(os.path.join(scratch_dir, "a.warc"), "wb") as file:
+        file.write(b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 10\r\n\r\nWARC/1.0\r\n\r\n\r\n")
+    got = warc.read_warc(spark, scratch_dir).collect()
+    assert [(r.header, bytes(r.payload)) for r in got] == [("WARC-Type: response\r\nContent-Length: 10", b"WARC/1.0\r\n")]
+
+
 @pytest.mark.parametrize(("compression", "split"), [("gzip", "128m"), ("none", "128m"), ("none", "1k"), ("none", "300")])
 def test_warc_round_trip(spark, scratch_dir, compression, split):
     # Made-up pages; some hold whole records in their text.
