@@ -45,6 +45,9 @@ INDEXED = np.uint64(int(0.375 * (1 << 64)))
 #: Shingles of a group of texts that are sent to the index together.
 GROUP_SHINGLES = 2_000_000
 
+#: Shingles of all texts for each part of the index, which a task holds whole: about 100 MB.
+PART_SHINGLES = 16_000_000
+
 #: Sets that one task compares at once.
 BLOCK = 1024
 
@@ -303,9 +306,10 @@ def join_similar_texts(docs: DataFrame, percent: int = PERCENT, key: str = "doc_
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    parts = shuffle_partitions(spark)
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     named = rows.mapInArrow(_name_sets, "id long, key long, n_shingles long").checkpoint()
+    total = named.agg(F.sum("n_shingles")).first()[0] or 0
+    parts = max(shuffle_partitions(spark), -(-total // PART_SHINGLES))
     classes = named.where("key is not null").groupBy("key").agg(F.count("*").alias("size"), F.min("id").alias("least"))
 
     entries = rows.select("text").mapInArrow(_index_entries(parts, percent), _ENTRIES)

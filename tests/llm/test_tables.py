@@ -29,8 +29,9 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert got == {i: 0 for i in range(61)} | {100 + i: 100 for i in range(50)}
 
 
-@pytest.mark.parametrize("block", [2, 1024])
-def test_similar_texts_match_brute_force(spark, monkeypatch, block):
+@pytest.mark.parametrize(("block", "part"), [(2, 50), (1024, 16_000_000)])
+def test_similar_texts_match_brute_force(spark, monkeypatch, block, part):
+    monkeypatch.setattr(shingle_join, "PART_SHINGLES", part)
     monkeypatch.setattr(shingle_join, "BLOCK", block)
     rng = random.Random(5)
     base = [[f"w{rng.randrange(400)}" for _ in range(n)] for n in (3, 5, 30, 60, 61, 200)]
