@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kith.operators import joins
 from kith.operators.joins import join_skewed
 from kith.session import write_scratch
 
@@ -45,5 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )
         before = now
-        stars = write_scratch(_stars(edges, now.n).distinct(), "edges")
+        stars = _stars(edges, now.n)
+        if now.n > joins.LEAST_HEAVY:  # the skewed join reads its rows several times
+            stars = write_scratch(stars.distinct(), "edges")
         edges = write_scratch(_small_stars(stars, now.n), "edges")

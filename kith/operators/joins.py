@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A key with fewer rows than this is never treated as heavy.
-LEAST_HEAVY = 1_000
+#: A key with fewer rows than this is no burden to a task and never treated as heavy.
+LEAST_HEAVY = 100_000
 
 #: There are at most this many heavy keys, because each holds more than its share of the rows.
 MOST_HEAVY = 100_000

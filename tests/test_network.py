@@ -25,11 +25,11 @@ def made_up_lists() -> list[tuple[int, list[int]]]:
     return rows + [(-9, [9_000_000_000]), (100, [101, 101])]
 
 
-@pytest.fixture(params=[1_000, 5])
+@pytest.fixture(params=[100_000, 5])
 def lists(spark, request, monkeypatch):
     """The graph, once with a limit so low that many users count as heavy."""
     monkeypatch.setattr(joins, "LEAST_HEAVY", request.param)
-    monkeypatch.setattr(network, "HUBS", request.param)
+    monkeypatch.setattr(network, "HUBS", min(request.param, 1_000))
     return graph.friend_lists(spark.createDataFrame(made_up_lists(), SCHEMA))
 
 
