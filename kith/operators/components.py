@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kith.operators import joins
 from kith.operators.joins import join_skewed
-from kith.session import write_scratch
+from kith.session import checkpoint_root
 
 
 def _stars(edges: DataFrame, count: int) -> DataFrame:
@@ -31,14 +31,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of one orderable type. Loops, repeats and null ends are ignored, so a
     node with nothing but a loop has no row. The number of steps grows with the logarithm of the
-    largest component. Each step writes the edges to a scratch table, which cuts the lineage. The edges
+    largest component. Each step writes the edges to the checkpoint folder, which cuts the lineage. The edges
     of a node with very many stay where they are: only its least neighbour is sent to them.
     """
+    checkpoint_root(edges.sparkSession)
     first, second = edges.columns
     edges = edges.select(
         F.greatest(first, second).alias("a"), F.least(first, second).alias("b")
     ).where(f"`{first}` is not null and `{second}` is not null").where("a > b").distinct()
-    edges, before = write_scratch(edges, "edges"), None
+    edges, before = edges.checkpoint(), None
     while True:
         now = edges.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("hash")).first()
         if now == before or not now.n:
@@ -48,5 +49,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = now
         stars = _stars(edges, now.n)
         if now.n > joins.LEAST_HEAVY:  # the skewed join reads its rows several times
-            stars = write_scratch(stars.distinct(), "edges")
-        edges = write_scratch(_small_stars(stars, now.n), "edges")
+            stars = stars.distinct().checkpoint()
+        edges = _small_stars(stars, now.n).checkpoint()
