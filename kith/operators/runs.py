@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ENGINES = ("hadoop", "linux", "spark")
@@ -240,3 +240,91 @@ def engine_scaling(run_log: DataFrame, sizes: DataFrame) -> DataFrame:
         .when(F.col("a.slope") > F.col("b.slope"), F.col("b.engine"))
         .alias("faster_beyond"),
     )
+
+
+def disturbed_runs(run_log: DataFrame) -> DataFrame:
+    """Runs that share time with another run on their host: ``(run_id, host, elapsed_ms, other_runs, shared_ms)``.
+
+    ``shared_ms`` is the part of a run during which at least one other ran. Runs without a positive elapsed
+    time take no part, and a run that starts as another ends does not disturb it. No two runs are paired:
+    starts and ends are put in order, with running totals of the runs begun, the runs ended and the time
+    with two or more at once. What these totals gain from a run's start to its end gives its row. Totals are
+    taken per host and day and carried over from the days before, so a host with a long history is
+    spread over tasks.
+    """
+    micros = F.unix_micros("started_at")
+    timed = run_log.where("elapsed_ms > 0").select("run_id", "host", "elapsed_ms", micros.alias("start")).distinct()
+    ends = F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("step")),
+        F.struct((F.col("start") + F.col("elapsed_ms") * 1000).alias("at"), F.lit(-1).alias("step")),
+    )
+    day = F.floor(F.col("at") / 86_400_000_000)
+    events = timed.select("run_id", "host", "elapsed_ms", F.inline(ends)).withColumn("day", day)
+    zero = F.lit(0).cast("long")
+
+    def earlier_days(per_day: DataFrame, value: Column, name: str) -> DataFrame:
+        before = Window.partitionBy("host").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        return per_day.select("host", "day", value.over(before).alias(name))
+
+    per_day = events.groupBy("host", "day").agg(
+        F.count(F.when(F.col("step") == 1, 1)).alias("started"), F.count(F.when(F.col("step") == -1, 1)).alias("ended"), F.max("at").alias("last")
+    )
+    carried = earlier_days(per_day, F.sum("started"), "started").join(
+        earlier_days(per_day, F.sum("ended"), "ended"), ["host", "day"]
+    ).join(earlier_days(per_day, F.max("last"), "last"), ["host", "day"])
+
+    # Ends come before starts of the same moment: runs that only touch share no time.
+    in_order = Window.partitionBy("host", "day").orderBy("at", "step")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = events.join(carried, ["host", "day"]).select(
+        "run_id", "host", "elapsed_ms", "day", "at", "step",
+        (F.coalesce("started", zero) + F.count(F.when(F.col("step") == 1, 1)).over(so_far)).alias("started"),
+        (F.coalesce("ended", zero) + F.count(F.when(F.col("step") == -1, 1)).over(so_far)).alias("ended"),
+        F.coalesce(F.lag("at").over(in_order), "last", "at").alias("before"),
+    )
+    at_once = F.col("started") - F.col("ended") - F.col("step")
+    gaps = counted.withColumn("gap", F.when(at_once >= 2, F.col("at") - F.col("before")).otherwise(zero))
+    shared = earlier_days(gaps.groupBy("host", "day").agg(F.sum("gap").alias("gap")), F.sum("gap"), "shared")
+    totals = gaps.join(shared, ["host", "day"]).withColumn("shared", F.coalesce("shared", zero) + F.sum("gap").over(so_far))
+
+    def gain(at_end: str, at_start: str) -> Column:
+        return F.sum(F.when(F.col("step") == -1, F.col(at_end)).otherwise(-F.col(at_start)))
+
+    found = totals.groupBy("run_id", "host", "elapsed_ms").agg(
+        (gain("started", "ended") - 1).alias("other_runs"), (gain("shared", "shared") / 1000).alias("shared_ms")
+    )
+    return found.where("other_runs > 0")
+
+
+def run_time_variance_sources(run_log: DataFrame) -> DataFrame:
+    """How much of an engine's run-to-run variance each factor explains: ``(engine, factor, runs, groups, explained)``.
+
+    The factors are the host, the repetition and the hour (UTC) of the start. A run's time is taken relative
+    to the mean of its dataset and engine, so the size of the book plays no part. ``explained`` compares the
+    variance within the groups of a factor to the whole variance, each by its degrees of freedom: about 0
+    for a factor without influence. It is null if every run is a group or all relative times are equal.
+    """
+    hour = F.pmod(F.floor(F.unix_micros("started_at") / 3_600_000_000), F.lit(24))
+    timed = run_log.where("elapsed_ms is not null").select(
+        "run_id", "dataset", "engine", "elapsed_ms", "host", "iteration", hour.alias("hour")
+    ).distinct()
+    means = mean_run_time(run_log).where("mean_ms != 0").select("dataset", "engine", "mean_ms")
+    factors = ("host", "iteration", "hour")
+    # The whole engine is one more factor, with a single group.
+    values = [F.struct(F.lit(f).alias("factor"), F.col(f).cast("string").alias("value")) for f in factors]
+    values.append(F.struct(F.lit(None).cast("string").alias("factor"), F.lit(None).cast("string").alias("value")))
+    relative = timed.join(means, ["dataset", "engine"]).select(
+        "engine", (F.col("elapsed_ms") / F.col("mean_ms")).alias("time"), F.inline(F.array(*values))
+    )
+    per_group = relative.groupBy("engine", "factor", "value").agg(
+        F.count("*").alias("runs"), (F.var_pop("time") * F.count("*")).alias("squares")
+    )
+    per_factor = per_group.groupBy("engine", "factor").agg(
+        F.sum("runs").alias("runs"), F.count("*").alias("groups"), F.sum("squares").alias("within")
+    )
+    whole = F.max(F.when(F.col("factor").isNull(), F.col("within"))).over(Window.partitionBy("engine"))
+    within = F.try_divide("within", F.col("runs") - F.col("groups"))
+    explained = 1 - F.try_divide(within, F.try_divide("whole", F.col("runs") - 1))
+    return per_factor.withColumn("whole", whole).where("factor is not null").select(
+        "engine", "factor", "runs", "groups", F.round(explained, 6).alias("explained")
+    )

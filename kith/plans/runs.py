@@ -53,3 +53,13 @@ def run_time_by_input_size(spark: SparkSession, root: str) -> DataFrame:
 def engine_run_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Runs slower than three times their dataset and engine's median run time."""
     return runs.engine_run_outliers(_log(spark, root))
+
+
+def disturbed_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs whose host was busy with another run meanwhile, so that their times don't compare."""
+    return runs.disturbed_runs(_log(spark, root))
+
+
+def run_time_variance_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the run-to-run variance comes from the host, the repetition or the time of day."""
+    return runs.run_time_variance_sources(_log(spark, root))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from kith.operators import runs
 
@@ -86,3 +87,42 @@ def test_outliers_against_exact_medians(spark):
         expected |= {run_id for run_id, ms in group if ms > 3 * median}
     assert set(rows) == expected == {200, 201}
     assert all(r.ratio > 3 for r in rows.values())
+
+
+def timed_log(spark, spans):
+    """A made-up log of ``(run_id, host, start in ms, elapsed ms)``, every record sent twice."""
+    t = dt.datetime(2024, 9, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, "d", "spark", 1, host, t + dt.timedelta(milliseconds=at), ms, 0, t, None) for i, host, at, ms in spans]
+    return spark.createDataFrame(rows + rows, SCHEMA)
+
+
+def test_disturbed_runs_touching_nested_and_over_midnight(spark):
+    day = 86_400_000
+    spans = [
+        (1, "a", 0, 100), (2, "a", 100, 50), (3, "a", 120, 10), (4, "a", 125, 10),  # 1 only touches 2
+        (5, "b", day - 50, 3 * day), (6, "b", 2 * day, 10), (7, "b", 2 * day, 10),  # over several midnights
+        (8, "c", 0, 10), (9, "c", 5, None), (10, "c", 5, 0), (11, "c", 5, -3), (12, "d", 0, 10),
+    ]
+    got = {r.run_id: (r.other_runs, r.shared_ms) for r in runs.disturbed_runs(timed_log(spark, spans)).collect()}
+    assert got == {2: (2, 15.0), 3: (2, 10.0), 4: (2, 10.0), 5: (2, 10.0), 6: (2, 10.0), 7: (2, 10.0)}
+
+
+def test_disturbed_runs_against_every_millisecond(spark):
+    chance = random.Random(3)
+    spans = [(i, chance.choice("ab"), chance.randrange(600), chance.randrange(1, 40)) for i in range(60)]
+    expected = {}
+    for i, host, at, ms in spans:
+        others = [set(range(a, a + m)) & set(range(at, at + ms)) for j, h, a, m in spans if j != i and h == host]
+        if any(others):
+            expected[i] = sum(map(bool, others)), float(len(set().union(*others)))
+    got = {r.run_id: (r.other_runs, r.shared_ms) for r in runs.disturbed_runs(timed_log(spark, spans)).collect()}
+    assert got == expected
+
+
+def test_variance_comes_from_the_host_that_causes_it(spark):
+    spans = [(i, "ab"[i % 2], i * 3_600_000 // 2, 100 + 50 * (i % 2) + i % 3) for i in range(96)]
+    got = {r.factor: r for r in runs.run_time_variance_sources(timed_log(spark, spans)).collect()}
+    assert got["host"].explained > 0.99 and got["host"].groups == 2 and got["hour"].groups == 24
+    assert abs(got["hour"].explained) < 0.4 and abs(got["iteration"].explained) < 1e-6
+    equal = runs.run_time_variance_sources(timed_log(spark, [(1, "a", 0, 7), (2, "b", 0, 7)])).collect()
+    assert len(equal) == 3 and all(r.explained is None for r in equal)
