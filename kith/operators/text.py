@@ -8,10 +8,11 @@ than one row per task to its final aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kith.functions.tokens import MODES, tokens
+from kith.operators.joins import join_skewed
 from kith.session import write_scratch
 
 
@@ -170,3 +171,80 @@ def characteristic_words(counts: DataFrame, k: int = 10) -> DataFrame:
     order = Window.partitionBy("dataset").orderBy(F.desc("score"), "word")
     ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("dataset", "rank", "word", "n", "datasets", "score")
+
+
+def phrases_by_dataset(lines: DataFrame, mode: str = "unicode_ws", k: int = 10) -> DataFrame:
+    """Per dataset, the ``k`` two-word phrases whose words meet most above chance: ``(dataset, rank, first, second, n, score)``.
+
+    Neighbouring words of a line make a pair. The score is the log-likelihood ratio of a pair's count against
+    the counts of pairs that begin with its first word and of those that end with its second. Pairs found
+    once, or no more often than chance has it, take no part. Equal scores are ordered by code points.
+    """
+    words = distinct_lines(lines).select("dataset", tokens(F.col("line"), mode).alias("words")).where(F.size("words") > 1)
+    pairs = F.arrays_zip(F.slice("words", F.lit(1), F.size("words") - 1).alias("first"), F.slice("words", 2, 2**31 - 1).alias("second"))
+    counts = words.select("dataset", F.inline(pairs)).toDF("dataset", "first", "second")
+    counts = write_scratch(counts.groupBy("dataset", "first", "second").agg(F.count("*").alias("n")), "pairs")
+    begin = counts.groupBy("dataset", "first").agg(F.sum("n").alias("a"))
+    end = counts.groupBy("dataset", "second").agg(F.sum("n").alias("b"))
+    repeated = counts.where("n > 1").join(begin, ["dataset", "first"]).join(end, ["dataset", "second"])
+    repeated = write_scratch(repeated, "repeated-pairs")
+    totals = counts.groupBy("dataset").agg(F.sum("n").alias("total"))
+    known = join_skewed(repeated, totals, "dataset", repeated.count())
+
+    n, a, b, total = (F.col(c).cast("double") for c in ("n", "a", "b", "total"))
+
+    def part(count: Column, expected: Column) -> Column:
+        return F.when(count > 0, count * F.log(count / expected)).otherwise(0.0)
+
+    ratio = (
+        part(n, a * b / total) + part(a - n, a * (total - b) / total)
+        + part(b - n, (total - a) * b / total) + part(total - a - b + n, (total - a) * (total - b) / total)
+    )
+    wide = [F.col(c).cast("decimal(18,0)") for c in ("n", "total", "a", "b")]
+    scored = known.where(wide[0] * wide[1] > wide[2] * wide[3]).withColumn("score", F.round(2 * ratio, 6))
+    order = Window.partitionBy("dataset").orderBy(F.desc("score"), "first", "second")
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("dataset", "rank", "first", "second", "n", "score")
+
+
+#: Datasets in a block of ``similar_datasets``: no task meets more than the square of this per word.
+DATASETS_PER_BLOCK = 256
+
+
+def similar_datasets(counts: DataFrame, k: int = 10) -> DataFrame:
+    """Per dataset, the ``k`` others whose wording is most alike: ``(dataset, rank, other_dataset, similarity)``.
+
+    ``counts`` comes from ``word_count_by_dataset``. A word weighs its count times the logarithm of the inverse
+    share of datasets that hold it; the similarity is the cosine of two datasets' weights, rounded to 6
+    decimals. Words found everywhere weigh nothing, and a dataset without other words has no rows.
+
+    Datasets meet in the words they share. They are dealt into blocks, and a word's rows are joined per pair
+    of blocks, so that a word which most datasets hold is spread over tasks.
+    """
+    counts = write_scratch(counts, "word-counts")
+    total = counts.select("dataset").distinct().count()
+    spread = counts.groupBy("word").agg(F.count("*").alias("datasets")).where(F.col("datasets") < total)
+    blocks = -(-total // DATASETS_PER_BLOCK) or 1
+    weight = F.col("n") * F.log(F.lit(float(total)) / F.col("datasets"))
+    block = F.pmod(F.xxhash64("dataset"), F.lit(blocks)).cast("int").alias("block")
+    weights = write_scratch(counts.join(spread, "word").select("dataset", "word", weight.alias("weight"), block), "word-weights")
+
+    def side(name: str, low: Column, high: Column) -> DataFrame:
+        return weights.select(
+            "word", F.col("dataset").alias(name), F.col("weight").alias(f"weight_{name}"), low.alias("low"), high.alias("high")
+        )
+
+    own = F.col("block")
+    first = side("a", own, F.explode(F.sequence(own, F.lit(blocks - 1))))
+    second = side("b", F.explode(F.sequence(F.lit(0), own)), own)
+    met = first.join(second, ["word", "low", "high"]).where("low < high or a < b")
+    products = met.groupBy("a", "b").agg(F.sum(F.col("weight_a") * F.col("weight_b")).alias("product"))
+    lengths = weights.groupBy("dataset").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
+    for end in ("a", "b"):
+        products = products.join(lengths.toDF(end, f"length_{end}"), end)
+    cosine = F.round(F.col("product") / (F.col("length_a") * F.col("length_b")), 6)
+    both = F.array(*[F.struct(F.col(x).alias("dataset"), F.col(y).alias("other_dataset")) for x, y in ("ab", "ba")])
+    alike = products.select(cosine.alias("similarity"), F.inline(both)).where("similarity > 0")
+    order = Window.partitionBy("dataset").orderBy(F.desc("similarity"), "other_dataset")
+    ranked = alike.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("dataset", "rank", "other_dataset", "similarity")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kith.operators import graph, runs, text
+from kith.operators import graph, runs, search, text
 from kith.session import checkpoint_root, scratch_path
 from kith.sources import adjacency, corpus, sinks
 from kith.sources.tables import FRIEND_LISTS, read_table
@@ -164,6 +164,11 @@ def shell_word_count_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def book_search_index_job(spark: SparkSession, root: str) -> DataFrame:
+    """Index every word of every book, so that words and phrases are found without reading the corpus again."""
+    return search.write_index(read_table(spark, root, "book_lines"), scratch_path(spark, "search-index"))
+
+
 # Corpus ingestion: a lines table with one version per download, and a log of applied versions.
 
 LINES_SCHEMA = T.StructType(

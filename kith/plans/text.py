@@ -77,3 +77,13 @@ def write_counts_aligned(spark: SparkSession, root: str) -> DataFrame:
 def characteristic_words_by_dataset(spark: SparkSession, root: str) -> DataFrame:
     """The ten words of each book that set it apart from the others."""
     return text.characteristic_words(text.word_count_by_dataset(_lines(spark, root), "unicode_ws"))
+
+
+def phrases_by_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """The ten two-word phrases of each book whose words stand together far more often than by chance."""
+    return text.phrases_by_dataset(_lines(spark, root))
+
+
+def similar_books(spark: SparkSession, root: str) -> DataFrame:
+    """For each book, the ten others whose wording is most alike."""
+    return text.similar_datasets(text.word_count_by_dataset(_lines(spark, root), "unicode_ws"))
