@@ -153,3 +153,8 @@ def friend_list_faults(spark: SparkSession, root: str) -> DataFrame:
 def request_coverage_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Per day, how many lookup requests were broken, answered or went away empty-handed."""
     return graph.request_coverage_by_day(_lists(spark, root), read_table(spark, root, "lookup_requests"))
+
+
+def friend_reach_by_distance(spark: SparkSession, root: str) -> DataFrame:
+    """How many users are within one, two, three or more steps of each other."""
+    return network.friend_reach(_lists(spark, root))

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kith.operators import graph, runs, search, text
-from kith.session import checkpoint_root, scratch_path
+from kith.operators import graph, network, runs, search, text
+from kith.session import checkpoint_root, scratch_path, write_scratch
 from kith.sources import adjacency, corpus, sinks
 from kith.sources.tables import FRIEND_LISTS, read_table
 
@@ -73,6 +73,28 @@ def friend_recommendation_job(spark: SparkSession, root: str) -> DataFrame:
     return run_friend_recommendation(lines, scratch_path(spark, "friend-recommendation"))
 
 
+# Release of the graph.
+
+
+def run_graph_release(lists: DataFrame, output: str, numbers_output: str) -> DataFrame:
+    """Write the symmetric graph as adjacency text in new random user numbers, so that it can be shared.
+
+    ``output`` gets the text and holds no old id; ``numbers_output`` gets the table ``(user_id, public_id)``, which
+    leads back to the old ids and must be kept apart. Both are replaced on a rerun, which draws new numbers.
+    Returns ``(user_id, public_id, friends)``, friends as new numbers.
+    """
+    numbers, released = network.renumber_users(lists)
+    released = write_scratch(released, "released")
+    numbers.write.mode("overwrite").parquet(numbers_output)
+    sinks.write_adjacency_lines(released.withColumnRenamed("public_id", "user_id"), output)
+    return numbers.join(released, "public_id").select("user_id", "public_id", "friends")
+
+
+def graph_release_job(spark: SparkSession, root: str) -> DataFrame:
+    lists = graph.friend_lists(read_table(spark, root, "friend_lists"))
+    return run_graph_release(lists, scratch_path(spark, "released-graph"), scratch_path(spark, "user-numbers"))
+
+
 # Run-time report.
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -11,6 +13,7 @@ import pytest
 from kith.operators import graph, joins, network
 from kith.operators.components import connected_components
 from kith.plans import graph as plans
+from kith.plans import jobs
 from tests import compare
 
 SCHEMA = "user_id bigint, friends array<bigint>"
@@ -101,6 +104,38 @@ def test_reasons(lists):
     assert sorted(map(tuple, network.recommendation_reasons(lists, top).collect())) == sorted(expected)
 
 
+def test_reach(lists):
+    """Breadth-first search from every user finds the same numbers within the error of the sketches."""
+    near, at_distance = neighbours(), Counter()
+    for user in near:
+        seen, edge, distance = {user}, {user}, 0
+        while edge := {f for u in edge for f in near[u]} - seen:
+            distance += 1
+            seen |= edge
+            at_distance[distance] += len(edge)
+    got = network.friend_reach(lists).orderBy("distance").collect()
+    assert [r.distance for r in got] == sorted(at_distance)
+    for r in got:
+        exact = sum(n for d, n in at_distance.items() if d <= r.distance) / 2
+        assert r.pairs_within == pytest.approx(exact, rel=0 if r.distance == 1 else 0.1)
+        assert r.mean_users == pytest.approx(2 * r.pairs_within / len(near))
+
+
+def test_release_keeps_the_graph_and_hides_the_ids(spark, lists, scratch_dir):
+    output, numbers = os.path.join(scratch_dir, "graph"), os.path.join(scratch_dir, "numbers")
+    rows = jobs.run_graph_release(lists, output, numbers).collect()
+    near, new = neighbours(), {r.user_id: r.public_id for r in rows}
+    assert set(new) == set(near) and sorted(new.values()) == list(range(len(near)))
+    assert {r.user_id: r.friends for r in rows} == {u: sorted(new[f] for f in friends) for u, friends in near.items()}
+    assert {(r.user_id, r.public_id) for r in spark.read.parquet(numbers).collect()} == set(new.items())
+    by_number = {r.public_id: ",".join(map(str, r.friends)) for r in rows}
+    files = sorted(f for f in os.listdir(output) if f.startswith("part-"))
+    text = "".join(open(os.path.join(output, f)).read() for f in files)
+    assert text == "".join(f"{n}\t{by_number[n]}\n" for n in sorted(by_number))
+    again = {r.user_id: r.public_id for r in jobs.run_graph_release(lists, output, numbers).collect()}
+    assert again != new and [new[u] for u in sorted(new)] != sorted(new.values())
+
+
 def test_the_edges_of_a_heavy_node_stay_spread(spark, monkeypatch):
     """A star of 4,000 edges: its centre is broadcast, and no task of the join gathers its edges."""
     monkeypatch.setattr(joins, "LEAST_HEAVY", 100)
@@ -111,7 +146,7 @@ def test_the_edges_of_a_heavy_node_stay_spread(spark, monkeypatch):
     assert connected_components(star).where("component = 0").count() == 4001
 
 
-@pytest.mark.parametrize("query", [network.friend_components, network.user_influence, network.friend_triangles])
+@pytest.mark.parametrize("query", [network.friend_components, network.user_influence, network.friend_triangles, network.friend_reach])
 def test_an_empty_graph_gives_no_rows(spark, query):
     assert query(spark.createDataFrame([], SCHEMA)).count() == 0
 
