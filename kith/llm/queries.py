@@ -97,9 +97,9 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Write all pages to WARC archives, read these back and describe each page's record."""
+    """Write all pages to plain WARC archives, read these back in splits and describe each page's record."""
     path = scratch_path(spark, "warc")
-    warc.write_warc(_table(spark, root, "pages"), path)
+    warc.write_warc(_table(spark, root, "pages"), path, compression="none")
     return warc.describe_pages(warc.read_warc(spark, path))
 
 
