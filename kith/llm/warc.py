@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kith.session import write_scratch
+
 #: What a record begins with; the rest of its first line is the minor version.
 MAGIC = b"WARC/1."
 _VERSIONS = (b"0\r\n", b"1\r\n")
@@ -25,6 +27,9 @@ _LENGTH = re.compile(rb"(?:^|\r\n)content-length:[ \t]*(\d+)[ \t]*(?:\r\n|$)", r
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
+#: Repeated payloads, of about 100 bytes each, that may be broadcast to the pages.
+BROADCAST_PAYLOADS = 1_000_000
+
 
 def base32_sha1(payload: Column) -> Column:
     """The SHA-1 of a string or binary in upper-case base32, five hex digits at a time."""
@@ -49,7 +54,10 @@ def write_warc(pages: DataFrame, path: str, least_bytes: int = 0, compression: s
     original = rows.where(F.col("size") >= least_bytes).groupBy("digest").agg(
         F.max("page_id").alias("original"), F.count("*").alias("copies")
     ).where("copies > 1 and original is not null").drop("copies")
-    rows = rows.join(original, "digest", "left")
+    # Sent to the pages if few payloads repeat, so that no page is shuffled; else both are shuffled by digest.
+    original = write_scratch(original, "repeated-payloads")
+    few = original.count() <= BROADCAST_PAYLOADS
+    rows = rows.join(F.broadcast(original) if few else original.hint("merge"), "digest", "left")
     revisit = (F.col("size") >= least_bytes) & F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
     body = F.when(revisit, "").otherwise(F.col("html"))
 

@@ -196,7 +196,9 @@ def test_archives_of_version_1_1_are_read(spark, scratch_dir):
 
 
 @pytest.mark.parametrize(("compression", "split"), [("gzip", "128m"), ("none", "128m"), ("none", "1k"), ("none", "300")])
-def test_warc_round_trip(spark, scratch_dir, compression, split):
+def test_warc_round_trip(spark, scratch_dir, monkeypatch, compression, split):
+    if split == "1k":
+        monkeypatch.setattr(warc, "BROADCAST_PAYLOADS", 0)
     # Made-up pages; some hold whole records in their text.
     fake = "x\r\n\r\nWARC/1.0\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\nWARC/1.0\r\n"
     rows = [
