@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,20 +56,28 @@ BLOCK = 1024
 _SEVERAL = np.uint16(0xFFFF)
 
 
-def shingle_sets(texts: pa.Array, words: int = WORDS) -> list[np.ndarray]:
-    """The sorted distinct shingle hashes of every whole text; A-Z count as a-z."""
+def _distinct_shingles(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct shingle hashes of every whole text in one array, and where each text's begin; A-Z count as a-z."""
     data, offsets = text_buffers(texts)
     found = find_words(data, offsets)
     hashes, bounds = hash_ngrams(hash_words(data, found, fold_case=True), found.bounds, words)
-    return [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+        hashes[a:b].sort()
+    first = np.ones(len(hashes), bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=first[1:])
+    first[bounds[:-1][np.diff(bounds) > 0]] = True
+    return hashes[first], np.concatenate([[0], np.cumsum(first)])[bounds]
 
 
-def _class_key(own: np.ndarray) -> int | None:
-    """A 64-bit name for a set, null for the empty one."""
-    if not len(own):
-        return None
-    total = mix(np.array([mix(own ^ np.uint64(len(own))).sum(dtype=np.uint64)]))
-    return int(total.view(np.int64)[0])
+def _class_keys(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A 64-bit name for each set, null for an empty one."""
+    sizes = np.diff(bounds)
+    filled = sizes > 0
+    keys = np.zeros(len(sizes), np.uint64)
+    if filled.any():
+        mixed = mix(shingles ^ np.repeat(sizes, sizes).astype(np.uint64))
+        keys[filled] = mix(np.add.reduceat(mixed, bounds[:-1][filled]))
+    return pa.array(keys.view(np.int64), mask=~filled)
 
 
 def _first_shingles(size: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -79,10 +88,9 @@ def _first_shingles(size: np.ndarray | int, percent: int) -> np.ndarray | int:
 def _name_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
-            sets = shingle_sets(part.column("text"))
-            keys = pa.array([_class_key(s) for s in sets], pa.int64())
-            sizes = pa.array([len(s) for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([part.column("id"), keys, sizes], names=["id", "key", "n_shingles"])
+            shingles, bounds = _distinct_shingles(part.column("text"))
+            columns = [part.column("id"), _class_keys(shingles, bounds), pa.array(np.diff(bounds), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "key", "n_shingles"])
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[int, np.ndarray]]:
@@ -91,11 +99,11 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[int, np.ndarray]
     held = 0
     for batch in batches:
         for part in slices(batch, "text"):
-            for own in shingle_sets(part.column("text")):
-                key = _class_key(own)
+            shingles, bounds = _distinct_shingles(part.column("text"))
+            for at, key in enumerate(_class_keys(shingles, bounds).to_pylist()):
                 if key is None or key in group:
                     continue
-                group[key] = own
+                group[key] = own = shingles[bounds[at] : bounds[at + 1]].copy()
                 held += len(own)
                 if held >= GROUP_SHINGLES or len(group) == _SEVERAL - 1:
                     yield group
@@ -227,12 +235,12 @@ def _wanted_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shingles of the texts that belong to the class they were fetched for."""
     for batch in batches:
         for part in slices(batch, "text"):
-            sets = shingle_sets(part.column("text"))
-            right = [_class_key(s) == k for s, k in zip(sets, part.column("key").to_pylist(), strict=True)]
-            made = pa.array([s.tobytes() for s in sets], pa.binary())
+            shingles, bounds = _distinct_shingles(part.column("text"))
+            right = pc.fill_null(pc.equal(_class_keys(shingles, bounds), part.column("key")), False)
+            made = pa.array([shingles[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
             names = [n for n in part.schema.names if n != "text"]
             columns = [part.column(n) for n in names]
-            yield pa.RecordBatch.from_arrays([*columns, made], names=[*names, "shingles"]).filter(pa.array(right))
+            yield pa.RecordBatch.from_arrays([*columns, made], names=[*names, "shingles"]).filter(right)
 
 
 class _Lists:

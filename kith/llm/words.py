@@ -92,12 +92,28 @@ def hash_ngrams(hashes: np.ndarray, bounds: np.ndarray, n: int, whole: bool = Tr
     counts = np.diff(bounds)
     windows = np.maximum(counts - n + 1, (counts > 0) if whole else 0)
     out_bounds = np.concatenate([[0], np.cumsum(windows)])
-    text = np.repeat(np.arange(len(counts)), windows)
-    first = np.arange(out_bounds[-1]) - out_bounds[text] + bounds[text]
-    made = np.zeros(len(first), np.uint64)
-    last = bounds[1:][text] - 1
-    for k in range(n):
-        inside = first + k <= last
-        made += np.where(inside, hashes[np.minimum(first + k, last)], 0) * _POSITION_CODES[k]
-    made += np.minimum(counts[text], n).astype(np.uint64) * _LENGTH_SALT
+    made = np.zeros(out_bounds[-1], np.uint64)
+    used = np.zeros(len(hashes) + 1, np.int8)  # a full window begins at every word but a text's last n - 1
+    long = counts >= n
+    np.add.at(used, bounds[:-1][long], 1)
+    np.add.at(used, bounds[1:][long] - n + 1, -1)
+    begins = np.cumsum(used[:-1], dtype=np.int8).astype(bool)
+    if long.any():
+        every = np.zeros(len(hashes) - n + 1, np.uint64)
+        for k in range(n):
+            every += hashes[k : k + len(every)] * _POSITION_CODES[k]
+        full = every[begins[: len(every)]] + np.full(1, n, np.uint64) * _LENGTH_SALT
+    else:
+        full = made[:0]
+    if whole and (short := np.flatnonzero((counts > 0) & ~long)).size:
+        single = np.zeros(len(made), bool)
+        single[out_bounds[short]] = True
+        made[~single] = full
+        sums = counts[short].astype(np.uint64) * _LENGTH_SALT
+        for k in range(n - 1):
+            inside = counts[short] > k
+            sums[inside] += hashes[bounds[short[inside]] + k] * _POSITION_CODES[k]
+        made[single] = sums
+    else:
+        made = full
     return mix(made), out_bounds
