@@ -94,6 +94,11 @@ def measure_texts(docs: DataFrame, text: str = "text", keep: list[str] | None =
     return append_columns(docs, "n_words long, cluster long", compute, text, keep)
 
 
+def count_words(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """Append ``n_words`` alone, for texts whose clusters are known; null counts as empty."""
+    return append_columns(docs, "n_words long", lambda texts: [np.diff(find_words(*text_buffers(texts)).bounds)], text, keep)
+
+
 def _bits(values: list) -> list[int]:
     """A bit of its own for each value that occurs more than once, 0 for the others."""
     repeated = [v for v, n in Counter(values).items() if n > 1]

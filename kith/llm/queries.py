@@ -42,7 +42,7 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     documents = _table(spark, root, "documents").select("doc_id", "source", "text", name)
     groups = shingle_join.join_similar_texts(documents.select("name", "text"), key="name")
     clusters = groups.select("name", F.col("component_id").alias("cluster")).dropDuplicates(["name"])
-    measured = packing.measure_texts(documents, keep=["doc_id", "source", "name"]).drop("cluster")
+    measured = packing.count_words(documents, keep=["doc_id", "source", "name"])
     return packing.pack_texts(measured.join(clusters, "name"))
 
 
