@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kith.operators import graph, network
+from kith.operators import communities, graph, network
 from kith.sources import sinks
 from kith.sources.tables import read_table
 from kith.session import scratch_path
@@ -158,3 +158,8 @@ def request_coverage_by_day(spark: SparkSession, root: str) -> DataFrame:
 def friend_reach_by_distance(spark: SparkSession, root: str) -> DataFrame:
     """How many users are within one, two, three or more steps of each other."""
     return network.friend_reach(_lists(spark, root))
+
+
+def friend_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of users with many friendships inside and few outside, finer than the separate circles."""
+    return communities.friend_communities(_lists(spark, root))
