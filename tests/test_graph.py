@@ -423,3 +423,17 @@ def test_exclude_direct_friends_drops_pairs_of_another_table(spark):
     scored = spark.createDataFrame([(1, 2, 5), (1, 3, 4)], "user_a long, user_b long, mutual_friends long")
     edges = spark.createDataFrame([(1, 2), (1, 2), (4, 5)], "user_a long, user_b long")
     assert [tuple(r) for r in graph.exclude_direct_friends(scored, edges).collect()] == [(1, 3, 4)]
+
+
+def test_pairs_are_expanded_only_where_they_are_counted(spark):
+    """Rows travel with all partners of a user; repeats within and across blocks count like single pairs."""
+    lists = lists_df(spark, [(100, [3, 1, 3, 2, 3, 9]), (101, [9, 1]), (3, [7, 7, 7, 7, 1]), (5, [4])])
+    keys = ["user_a", "user_b"]
+    for block_size in (2, 256):
+        scored = graph.scored_pairs(lists, (), block_size)
+        assert "user_b" not in "".join(
+            line for line in scored._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line
+        )
+        counts = graph.mutual_friend_counts(lists, (), block_size).select(*keys, "mutual_friends")
+        found = scored.where("mutual_friends > 0").select(*keys, "mutual_friends")
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, counts.collect()))
