@@ -80,6 +80,23 @@ def test_influence(lists):
     assert [got[u] for u in ids] == pytest.approx(exact.tolist(), rel=1e-3)
 
 
+def test_influence_settles_in_circles_that_swap_their_shares(spark, monkeypatch):
+    """Two users who list only each other pass a surplus to and fro, which must not grow."""
+    written, write = [], network.write_scratch
+
+    def counted(rows, name):
+        written.append(name)
+        assert written.count("influence") < 40
+        return write(rows, name)
+
+    monkeypatch.setattr(network, "write_scratch", counted)
+    lists = spark.createDataFrame([(1, [2]), (2, [1]), (3, [1]), (4, [1]), (5, [3])], SCHEMA)
+    got = {r.user_id: r.influence for r in network.user_influence(lists).collect()}
+    first = (0.03 + 0.85 * (0.0555 + 0.03) + 0.85 * 0.03) / (1 - 0.85**2)
+    exact = {1: first, 2: 0.03 + 0.85 * first, 3: 0.0555, 4: 0.03, 5: 0.03}
+    assert got == pytest.approx(exact, rel=1e-3)
+
+
 def test_triangles(lists):
     near = neighbours()
     got = {r.user_id: tuple(r)[1:] for r in network.friend_triangles(lists).collect()}
