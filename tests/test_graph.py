@@ -437,3 +437,14 @@ def test_pairs_are_expanded_only_where_they_are_counted(spark):
         counts = graph.mutual_friend_counts(lists, (), block_size).select(*keys, "mutual_friends")
         found = scored.where("mutual_friends > 0").select(*keys, "mutual_friends")
         assert sorted(map(tuple, found.collect())) == sorted(map(tuple, counts.collect()))
+
+
+def test_ranking_candidates_needs_no_shuffle_after_scoring(spark):
+    """All candidates of a user are scored in one task, so only the lists themselves travel by user."""
+    lists = lists_df(spark, [(100, [3, 1, 3, 2, 9]), (101, [9, 1]), (-(2**63), [2**63 - 1, -1, 65536]), (5, [4])])
+    for recommend in (graph.recommend_friends, graph.recommend_friends_symmetric):
+        plan = recommend(lists)._jdf.queryExecution().executedPlan().toString()
+        after = plan.split("WindowGroupLimit")[0]
+        assert "WindowGroupLimit" in plan and "Exchange" not in after
+    assert recs_of(graph.recommend_friends(lists))[2**63 - 1] == [-1, 65536]
+    assert recs_of(graph.recommend_friends(lists, block_size=1))[-1] == [65536, 2**63 - 1]
