@@ -448,3 +448,12 @@ def test_ranking_candidates_needs_no_shuffle_after_scoring(spark):
         assert "WindowGroupLimit" in plan and "Exchange" not in after
     assert recs_of(graph.recommend_friends(lists))[2**63 - 1] == [-1, 65536]
     assert recs_of(graph.recommend_friends(lists, block_size=1))[-1] == [65536, 2**63 - 1]
+
+
+def test_pair_totals_score_the_graph_once(spark):
+    lists = lists_df(spark, [(100, [3, 1, 3, 2, 9]), (101, [9, 1]), (3, [7, 7, 7, 1])])
+    totals = graph.graph_pair_totals(lists)
+    assert totals._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM, [") <= 3
+    pairs = graph.scored_pairs(lists)
+    row = totals.first()
+    assert (row.distinct_pairs, row.candidate_pairs) == (pairs.where("mutual_friends > 0").count(), pairs.where("not direct").count())
