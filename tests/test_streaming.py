@@ -178,3 +178,12 @@ def test_disk_state_keeps_a_chosen_state_store(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def test_scores_stay_in_place_until_they_are_bucketed(spark):
+    """Scored pairs that come in either order give the same rows as mirrored ones, without a second scan."""
+    lists = graph.friend_lists(spark.createDataFrame([(1, [2, 3, 3, 4]), (2, [1, 3])], FRIEND_LISTS))
+    mirrored = streaming.score_rows(graph.scored_pairs(lists))
+    found = streaming.score_rows(graph.scored_pairs(lists, both_ways=True), both_ways=True)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, mirrored.collect()))
+    assert executed_plan(found).count("Scan") < executed_plan(mirrored).count("Scan")
