@@ -257,3 +257,19 @@ def test_a_division_may_fall_anywhere(spark, scratch_dir, size):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_all_modes_are_counted_from_distinct_pieces(spark):
+    """Equal pieces are counted before they go through the tokenizers; the counts are those of each mode alone."""
+    odd = ["a\r\nb a\n\nb", "\r\n", "\n\r", " a  b ", "", None, "a\tb\x0bc a\r", "x y a ", "\r\r\n \r\n", "a\x00b"]
+    lines = sample(spark, odd * 2)
+    found = text.word_count_all_modes(lines)
+    assert "piece" in found._jdf.queryExecution().executedPlan().toString()
+    rows = [tuple(r) for r in found.collect()]
+    totals = {r.mode: r for r in text.corpus_token_totals(lines).collect()}
+    for mode in text.MODES:
+        alone = counts(text.word_count(lines, mode))
+        assert {word: n for m, _, word, n in rows if m == mode} == alone, mode
+        total = totals[mode]
+        assert (total.lines, total.tokens) == (2 * len(odd), sum(alone.values()))
+        assert (total.distinct_words, total.empty_tokens) == (len(alone), alone.get("", 0))
