@@ -457,3 +457,24 @@ def test_pair_totals_score_the_graph_once(spark):
     pairs = graph.scored_pairs(lists)
     row = totals.first()
     assert (row.distinct_pairs, row.candidate_pairs) == (pairs.where("mutual_friends > 0").count(), pairs.where("not direct").count())
+
+
+def test_long_lists_are_scored_where_their_users_are(spark, monkeypatch):
+    """Of a long list only the places travel, not all partners of each; equal lists and repeated ids count as elsewhere."""
+    long = [3, 1, 3, 2, 9, -5, 100, 12, 3, 14]
+    lists = lists_df(spark, [(100, long), (100, long), (101, [9, 1, 2, 4, 7]), (3, [7, 7, 1]), (6, []), (9, [*range(20, 37), 1, 2])])
+    keys = ["user_a", "user_b", "mutual_friends", "direct"]
+
+    def found(both_ways):
+        return sorted(map(tuple, graph.scored_pairs(lists, (), both_ways=both_ways).select(*keys).collect()))
+
+    expected = [found(both_ways) for both_ways in (False, True)]
+    monkeypatch.setattr(graph, "LONG_LIST", 4)
+    assert [found(both_ways) for both_ways in (False, True)] == expected
+    assert graph._measure_lists(lists)[1] == 4
+    assert "BroadcastHashJoin" in graph.scored_pairs(lists)._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(graph, "BROADCAST_IDS", 20)
+    assert graph._measure_lists(lists)[1] == 16
+    assert [found(both_ways) for both_ways in (False, True)] == expected
+    monkeypatch.setattr(graph, "BROADCAST_IDS", 18)
+    assert graph._measure_lists(lists)[1] is None
