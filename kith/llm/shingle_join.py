@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -122,33 +123,36 @@ def _index_entries(parts: int, percent: int):
     the group's own row. So a shingle that very many texts hold costs each group one entry.
     """
 
+    def describe(number: int, group: dict[int, np.ndarray]) -> pa.RecordBatch:
+        keys = np.fromiter(group, np.int64, len(group))
+        sizes = np.array([len(s) for s in group.values()])
+        sent = []
+        for own, first in zip(group.values(), _first_shingles(sizes, percent).tolist(), strict=True):
+            sent.append(own[: max(int(np.searchsorted(own, INDEXED)), first)])
+        owner = np.repeat(np.arange(len(sent), dtype=np.uint16), [len(s) for s in sent])
+        every = np.concatenate(sent)
+        order = np.argsort(every, kind="stable")
+        every, owner = every[order], owner[order]
+        start = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
+        counts = np.diff(np.append(start, len(every)))
+        shingles, single = every[start], np.where(counts > 1, _SEVERAL, owner[start])
+        shared = np.repeat(counts > 1, counts)
+        indexed = np.array([np.searchsorted(own, INDEXED) for own in group.values()])
+        name = TaskContext.get().partitionId() << 32 | number
+        part = (mix(shingles) % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        bounds = np.searchsorted(part[order], np.arange(parts + 1))
+        rows = [(name, -1, every[shared].tobytes(), owner[shared].tobytes(), np.concatenate([keys, sizes, indexed]).tobytes())]
+        for p in np.flatnonzero(np.diff(bounds)).tolist():
+            at = order[bounds[p] : bounds[p + 1]]
+            repeated = counts[at][counts[at] > 1].astype(np.uint32)
+            rows.append((name, p, shingles[at].tobytes(), single[at].tobytes(), repeated.tobytes()))
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _ARROW, strict=True)]
+        return pa.RecordBatch.from_arrays(columns, names=["grp", "part", "shingles", "owners", "counts"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, group in enumerate(_groups(batches)):
-            keys = np.fromiter(group, np.int64, len(group))
-            sizes = np.array([len(s) for s in group.values()])
-            sent = []
-            for own, first in zip(group.values(), _first_shingles(sizes, percent).tolist(), strict=True):
-                sent.append(own[: max(int(np.searchsorted(own, INDEXED)), first)])
-            owner = np.repeat(np.arange(len(sent), dtype=np.uint16), [len(s) for s in sent])
-            every = np.concatenate(sent)
-            order = np.argsort(every, kind="stable")
-            every, owner = every[order], owner[order]
-            start = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
-            counts = np.diff(np.append(start, len(every)))
-            shingles, single = every[start], np.where(counts > 1, _SEVERAL, owner[start])
-            shared = np.repeat(counts > 1, counts)
-            indexed = np.array([np.searchsorted(own, INDEXED) for own in group.values()])
-            name = TaskContext.get().partitionId() << 32 | number
-            part = (mix(shingles) % np.uint64(parts)).astype(np.int32)
-            order = np.argsort(part, kind="stable")
-            bounds = np.searchsorted(part[order], np.arange(parts + 1))
-            rows = [(name, -1, every[shared].tobytes(), owner[shared].tobytes(), np.concatenate([keys, sizes, indexed]).tobytes())]
-            for p in np.flatnonzero(np.diff(bounds)).tolist():
-                at = order[bounds[p] : bounds[p + 1]]
-                repeated = counts[at][counts[at] > 1].astype(np.uint32)
-                rows.append((name, p, shingles[at].tobytes(), single[at].tobytes(), repeated.tobytes()))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _ARROW, strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, names=["grp", "part", "shingles", "owners", "counts"])
+        # No name here holds a group, so its memory is free again before the next one is gathered.
+        return map(describe, count(), _groups(batches))
 
     return run
 
