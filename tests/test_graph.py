@@ -478,3 +478,20 @@ def test_long_lists_are_scored_where_their_users_are(spark, monkeypatch):
     assert [found(both_ways) for both_ways in (False, True)] == expected
     monkeypatch.setattr(graph, "BROADCAST_IDS", 18)
     assert graph._measure_lists(lists)[1] is None
+
+
+def test_added_lists_are_compared_within_one_scoring(spark, monkeypatch):
+    old = star_rows() + parse_case("5:1,2,3,4,6,7,8,9 6:5,1,1,2 7:3,3")
+    new = parse_case("8:1,2,3,9,9,50 2:1 50:60,61")
+    rows = [(u, f, False) for u, f in old] + [(u, f, True) for u, f in new]
+    frame = spark.createDataFrame(rows, f"{SCHEMA}, new boolean")
+    before, after = brute_force(old), brute_force(old + new)
+    expected = {u: (before.get(u, []), after.get(u, [])) for u in before.keys() | after.keys()}
+    scorings = []
+    score = graph._score_blocks
+    monkeypatch.setattr(graph, "_score_blocks", lambda *a, **b: scorings.append(1) or score(*a, **b))
+    for long_list in (1024, 4):
+        monkeypatch.setattr(graph, "LONG_LIST", long_list)
+        got = graph.recommend_friends(graph.friend_lists(frame, by=["new"]), block_size=3, added="new").collect()
+        assert {r.user_id: (r.before, r.recommendations) for r in got} == expected
+    assert len(scorings) == 2
