@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -495,3 +496,21 @@ def test_added_lists_are_compared_within_one_scoring(spark, monkeypatch):
         got = graph.recommend_friends(graph.friend_lists(frame, by=["new"]), block_size=3, added="new").collect()
         assert {r.user_id: (r.before, r.recommendations) for r in got} == expected
     assert len(scorings) == 2
+
+
+@pytest.mark.parametrize("broadcast_limit", [100, 0])
+def test_users_are_served_by_any_place_of_a_list(spark, broadcast_limit):
+    chance = random.Random(5)
+    rows = parse_case("1:2,3,4,5 2:3,5 3:4 4:5 70:71,71 72:73,73 73:73 80:81 82:")  # 2 and 4 are not side by side
+    rows += [(u, [90 + chance.randrange(9) for _ in range(chance.randrange(4))]) for u in range(90, 99)]
+    served = brute_force(rows)
+    ids = {u for u, _ in rows} | {f for _, friends in rows for f in friends}
+    got = graph.users_without_recommendations(lists_df(spark, rows), 3, broadcast_limit).collect()
+    assert {r.user_id: r.has_row for r in got} == {u: any(u == o for o, _ in rows) for u in ids - served.keys()}
+    assert {2, 4, 71} <= served.keys() and 73 not in served
+
+
+def test_users_without_recommendations_are_found_without_scoring_the_graph(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_score_blocks", None)
+    lists = lists_df(spark, [*star_rows(), (900, [901])])
+    assert {r.user_id for r in graph.users_without_recommendations(lists).collect()} >= {900, 901}
